@@ -219,6 +219,41 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
     return days
 
 
+def advance(store: Store, month: Month, day_files: dict) -> None:
+    """Apply several new days (each with its files) to a loaded warehouse in one pass.
+
+    The histories are rebuilt from the published snapshots over the new days'
+    staged rows, the new fact partitions are written, and each day's report is
+    computed against the state right after that day, as ``daily_run`` would
+    leave it day by day.  Days must all be later than the last loaded one.
+    """
+    if not day_files:
+        return
+    days = sorted(day_files)
+    files = sorted({f for fs in day_files.values() for f in fs})
+    accepted = month.accepted.where(F.col("file_name").isin(files))
+    store.write_fact_days(landing.fact_rows(accepted).drop("file_name"))
+    versions = []
+    for d in DIMENSIONS:
+        spec = schemas.DIMENSIONS[d]
+        v = (store.latest_version(d) or 0) + 1
+        path = f"{store.path}/history/{d}/v={v}"
+        scd2.rebuild(store.history(d), scd2.stage(accepted, spec), spec).repartition(spec.key).write.mode("overwrite").parquet(path)
+        store.spark.createDataFrame([(v, days[-1])], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{store.path}/history/{d}/_published"
+        )
+        versions.append(store.spark.read.parquet(path))
+    wh = Warehouse(store.fact(), *versions)
+    store.write_report_days(rules.all_rules(wh, days=days).checkpoint())
+    archive_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
+    store.spark.createDataFrame([(f, d) for d in days for f in day_files[d]], archive_schema).coalesce(1).write.mode("append").parquet(
+        f"{store.path}/archive"
+    )
+    seq = store.last_load_seq()
+    rows = [(d, seq + i + 1, sorted(day_files[d])) for i, d in enumerate(days)]
+    store.spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.path}/loads")
+
+
 STEPS = ["load", "merge:terminals", "merge:cards", "merge:accounts", "merge:clients", "report", "archive"]
 
 
