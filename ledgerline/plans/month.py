@@ -83,7 +83,8 @@ class Month:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return landing.accepted_day_rows(self.typed)
+        """Accepted day rows, checkpointed once so the fact and the four dimensions read the feed once."""
+        return landing.accepted_day_rows(self.typed).checkpoint()
 
     @cached_property
     def fact_with_files(self) -> DataFrame:
@@ -113,11 +114,18 @@ class Month:
         spec = schemas.DIMENSIONS[dimension]
         return scd2.rebuild(self.history(dimension), self.staged_days(dimension), spec)
 
-    def warehouse(self) -> Warehouse:
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        # Each rule joins the same histories; checkpointing them once keeps every rule's plan short.
         return Warehouse(
-            fact=self.fact,
-            terminals=self.versions("terminals"),
-            cards=self.versions("cards"),
-            accounts=self.versions("accounts"),
-            clients=self.versions("clients"),
+            fact=self.fact.checkpoint(),
+            terminals=self.versions("terminals").checkpoint(),
+            cards=self.versions("cards").checkpoint(),
+            accounts=self.versions("accounts").checkpoint(),
+            clients=self.versions("clients").checkpoint(),
         )
+
+    def warehouse(self) -> Warehouse:
+        """The fact and the rebuilt histories (with activity columns), as a fresh holder."""
+        w = self._warehouse
+        return Warehouse(w.fact, w.terminals, w.cards, w.accounts, w.clients)
