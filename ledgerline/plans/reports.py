@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import elapsed_hours, full_name
 from ledgerline.operators import rules
+from ledgerline.operators.neighbours import neighbours
 from ledgerline.operators.owners import VALIDITY, link, owner_chain
 from ledgerline.operators.rules import Warehouse
 from ledgerline.plans.month import DEFAULT_DAY, FIRST_DAY, LAST_DAY, Month, as_date
@@ -139,28 +140,24 @@ def transaction_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def next_transaction_per_account(spark: SparkSession, root: str) -> DataFrame:
     """For each transaction with an account, the account's next transaction: city, time and gap in hours."""
     rows = transaction_enrichment_rows(Month(spark, root)).where(F.col("account_num").isNotNull())
-    w = Window.partitionBy("account_num").orderBy("trans_date", "trans_id", "amt", "card_num", "terminal", "terminal_city")
-    seq = rows.withColumn("next_city", F.lead("terminal_city").over(w)).withColumn("next_date", F.lead("trans_date").over(w))
+    order = ["trans_date", "trans_id", "amt", "card_num", "terminal", "terminal_city"]
+    seq = neighbours(rows, ["account_num"], order, ["terminal_city", "trans_date"], F.date_trunc("hour", "trans_date"), leads=1)
     return seq.select(
-        "account_num", "trans_id", "trans_date", "terminal_city", "next_city", "next_date",
-        elapsed_hours("trans_date", "next_date").alias("gap_hours"),
+        "account_num", "trans_id", "trans_date", "terminal_city",
+        F.col("terminal_city_lead1").alias("next_city"), F.col("trans_date_lead1").alias("next_date"),
+        elapsed_hours("trans_date", "trans_date_lead1").alias("gap_hours"),
     )
 
 
 def card_previous_operations(spark: SparkSession, root: str) -> DataFrame:
     """For each fact row, amount, result and time of the card's three previous rows."""
     fact = Month(spark, root).fact
-    w = Window.partitionBy("card_num").orderBy("trans_date", "trans_id", "amt", "oper_result", "terminal", "oper_type")
-    out = fact
-    for k in (1, 2, 3):
-        out = (
-            out.withColumn(f"amt_{k}", F.lag("amt", k).over(w))
-            .withColumn(f"result_{k}", F.lag("oper_result", k).over(w))
-            .withColumn(f"date_{k}", F.lag("trans_date", k).over(w))
-        )
+    order = ["trans_date", "trans_id", "amt", "oper_result", "terminal", "oper_type"]
+    seq = neighbours(fact, ["card_num"], order, ["amt", "oper_result", "trans_date"], F.date_trunc("hour", "trans_date"), lags=3)
     cols = ["card_num", "trans_id", "trans_date", "amt", "oper_result"]
-    cols += [f"{p}_{k}" for k in (1, 2, 3) for p in ("amt", "result", "date")]
-    return out.select(*cols)
+    for k in (1, 2, 3):
+        cols += [F.col(f"amt_lag{k}").alias(f"amt_{k}"), F.col(f"oper_result_lag{k}").alias(f"result_{k}"), F.col(f"trans_date_lag{k}").alias(f"date_{k}")]
+    return seq.select(*cols)
 
 
 def card_operation_counts(spark: SparkSession, root: str) -> DataFrame:
