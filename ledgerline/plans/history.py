@@ -265,3 +265,39 @@ FROM (SELECT *, lag(terminal_city) OVER w AS old_city, lag(terminal_adress) OVER
       FROM terminals_hist WINDOW w AS (PARTITION BY terminal_id ORDER BY start_dt, end_dt)) x
 WHERE rn > 1 AND start_dt BETWEEN TIMESTAMP '2025-09-02 00:00:00' AND TIMESTAMP '2025-10-01 00:00:00'
   AND (old_city <> terminal_city OR old_adress <> terminal_adress)"""
+
+INTERVAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{dim}' AS dimension, business_key, issue, rows_affected FROM (
+  SELECT business_key,
+         count(*) FILTER (WHERE CAST(end_dt AS DATE) = DATE '9999-12-31') AS multiple_open,
+         count(*) FILTER (WHERE coalesce(end_dt > nxt, false) OR coalesce(prev_end > start_dt, false)) AS overlap,
+         count(*) FILTER (WHERE coalesce(end_dt < nxt, false) OR coalesce(prev_end < start_dt, false)) AS gap,
+         count(*) FILTER (WHERE end_dt < start_dt) AS inverted
+  FROM (SELECT {key} AS business_key, start_dt, end_dt,
+               lead(start_dt) OVER w AS nxt, lag(end_dt) OVER w AS prev_end
+        FROM {table} WINDOW w AS (PARTITION BY {key} ORDER BY start_dt, end_dt)) s
+  GROUP BY business_key) k
+UNPIVOT (rows_affected FOR issue IN (multiple_open, overlap, gap, inverted))
+WHERE (issue = 'multiple_open' AND rows_affected >= 2) OR (issue <> 'multiple_open' AND rows_affected > 0)"""
+    for dim, key, table in (
+        ("terminals", "terminal_id", "terminal_hist"),
+        ("cards", "card_num", "card_hist"),
+        ("accounts", "account_num", "account_hist"),
+        ("clients", "client_id", "client_hist"),
+    )
+)
+
+SCD2_CONFLICT_CHECK_SQL = _DAY_ONE + """
+SELECT 'terminals' AS dimension, terminal_id AS business_key, count(*) AS versions FROM terminals_new GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'cards', card_num, count(*) FROM cards_new GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'accounts', account_num, count(*) FROM accounts_new GROUP BY 1, 2 HAVING count(*) >= 2
+UNION ALL SELECT 'clients', client_id, count(*) FROM clients_new GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+CARD_RELINKS_SQL = _REBUILT + """
+SELECT x.card_num, x.old_account, x.account_num AS new_account, x.start_dt AS changed_at,
+       oa.client = na.client AS same_owner
+FROM (SELECT *, lag(account_num) OVER (PARTITION BY card_num ORDER BY start_dt, end_dt) AS old_account FROM cards_hist) x
+LEFT JOIN (SELECT * FROM accounts_hist WHERE CAST(end_dt AS DATE) = DATE '9999-12-31') oa ON oa.account_num = x.old_account
+LEFT JOIN (SELECT * FROM accounts_hist WHERE CAST(end_dt AS DATE) = DATE '9999-12-31') na ON na.account_num = x.account_num
+WHERE x.start_dt BETWEEN TIMESTAMP '2025-09-02 00:00:00' AND TIMESTAMP '2025-10-01 00:00:00'
+  AND x.old_account IS NOT NULL AND x.old_account <> x.account_num"""

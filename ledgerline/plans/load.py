@@ -242,3 +242,17 @@ SELECT t.file_name, t.business_date, t.trans_id, t.date AS trans_date,
        EXISTS (SELECT 1 FROM dayrows o WHERE o.file_name <> t.file_name AND o.trans_id = t.trans_id AND o.date = t.date
                AND o.card = t.card AND o.amount = t.amount AND o.oper_result = t.oper_result AND o.terminal = t.terminal) AS loaded_elsewhere
 FROM typed t WHERE t.date IS NULL OR CAST(t.date AS DATE) <> t.business_date"""
+
+FEED_NULL_VIOLATIONS_SQL = MONTH_CTES + f""",
+raw_day AS (
+  SELECT f.* FROM card_feed f JOIN disc d ON f.file_name = d.file_name
+  WHERE d.status = 'ok' AND CAST(f.date AS DATE) = d.business_date
+),
+counts AS (
+  SELECT file_name, {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in schemas.FEED_COLUMNS)}
+  FROM raw_day GROUP BY file_name
+)
+SELECT file_name, column_name, nulls,
+       column_name IN ({", ".join(f"'{c}'" for c in schemas.BLOCKING_COLUMNS)}) AS blocking
+FROM counts UNPIVOT (nulls FOR column_name IN ({", ".join(schemas.FEED_COLUMNS)}))
+WHERE nulls > 0"""

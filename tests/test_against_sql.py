@@ -32,6 +32,10 @@ CASES = {
     "history_rebuild_accounts": (history.history_rebuild_accounts, history.HISTORY_REBUILD_ACCOUNTS_SQL),
     "history_rebuild_clients": (history.history_rebuild_clients, history.HISTORY_REBUILD_CLIENTS_SQL),
     "terminal_relocations": (history.terminal_relocations, history.TERMINAL_RELOCATIONS_SQL),
+    "card_relinks": (history.card_relinks, history.CARD_RELINKS_SQL),
+    "scd2_interval_integrity": (history.interval_integrity, history.INTERVAL_INTEGRITY_SQL),
+    "scd2_conflict_check": (history.conflict_check, history.SCD2_CONFLICT_CHECK_SQL),
+    "feed_null_violations": (load.feed_null_violations, load.FEED_NULL_VIOLATIONS_SQL),
     "card_owner_current": (reports.card_owner_current, reports.CARD_OWNER_CURRENT_SQL),
     "transaction_enrichment": (reports.transaction_enrichment, reports.TRANSACTION_ENRICHMENT_SQL),
     "next_transaction_per_account": (reports.next_transaction_per_account, reports.NEXT_TRANSACTION_PER_ACCOUNT_SQL),
