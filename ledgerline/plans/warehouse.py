@@ -320,23 +320,24 @@ def append_file(store: Store, month: Month, day, file_name: str) -> DataFrame:
 def replay_day_by_day(store: Store, month: Month) -> DataFrame:
     """Apply every report day to the four histories one day at a time, persisting each state.
 
-    Returns per (business_date, dimension) the rows inserted and closed that
-    day and the open and total rows after it.
+    Each day's four new histories are written as complete snapshots (tagged
+    with the rows inserted and closed that day) before the next day reads
+    them.  Returns per (business_date, dimension) the rows inserted and
+    closed that day and the open and total rows after it.
     """
     spark = store.spark
+    current = {d: month.history(d) for d in DIMENSIONS}
     stats = []
-    for d in DIMENSIONS:
-        store.publish_history(d, month.history(d), dt.date.min)
     for day in month.report_days():
         accepted = month.accepted_on(day)
+        written = []
         for d in DIMENSIONS:
             spec = schemas.DIMENSIONS[d]
-            hist = store.history(d)
             staged = scd2.stage(accepted, spec, load_ts(day))
-            change_set = scd2.changes(staged, hist, spec)
+            change_set = scd2.changes(staged, current[d], spec)
             closes = change_set.groupBy(spec.key).agg(F.min("start_dt").alias("_closed_at"))
             tagged = (
-                hist.join(closes, spec.key, "left")
+                current[d].join(closes, spec.key, "left")
                 .withColumn("_closed_now", is_open("end_dt") & F.col("_closed_at").isNotNull())
                 .withColumn("end_dt", F.when(F.col("_closed_now"), F.col("_closed_at")).otherwise(F.col("end_dt")))
                 .withColumn("_inserted", F.lit(False))
@@ -348,19 +349,22 @@ def replay_day_by_day(store: Store, month: Month) -> DataFrame:
                     .withColumn("_inserted", F.lit(True))
                 )
             )
-            v = (store.latest_version(d) or 0) + 1
-            path = f"{store.path}/history/{d}/v={v}"
+            path = f"{store.path}/replay/{d}/day={day.isoformat()}"
             tagged.repartition(spec.key).write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(v, day)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{store.path}/history/{d}/_published"
+            snapshot = spark.read.parquet(path)
+            current[d] = snapshot.select(*spec.columns, "start_dt", "end_dt")
+            written.append(
+                snapshot.agg(
+                    F.count_if("_inserted").alias("inserted"),
+                    F.count_if("_closed_now").alias("closed"),
+                    F.count_if(is_open("end_dt")).alias("open_after"),
+                    F.count(F.lit(1)).alias("total_after"),
+                ).withColumn("dimension", F.lit(d))
             )
-            row = spark.read.parquet(path).agg(
-                F.count_if("_inserted").alias("inserted"),
-                F.count_if("_closed_now").alias("closed"),
-                F.count_if(is_open("end_dt")).alias("open_after"),
-                F.count(F.lit(1)).alias("total_after"),
-            ).collect()[0]
-            stats.append((day, d, row["inserted"], row["closed"], row["open_after"], row["total_after"]))
+        for row in reduce(DataFrame.unionByName, written).collect():
+            stats.append((day, row["dimension"], row["inserted"], row["closed"], row["open_after"], row["total_after"]))
+    for d in DIMENSIONS:
+        store.publish_history(d, current[d], month.report_days()[-1] if stats else dt.date.min)
     schema = T.StructType(
         [
             T.StructField("business_date", T.DateType()),
