@@ -176,15 +176,21 @@ def card_operation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
-    """trans_ids stored in rows that disagree on some fact column, with the columns that differ."""
+    """trans_ids stored in rows that disagree on some fact column, with the columns that differ.
+
+    Two aggregations, both combined map-side: first the distinct value tuples
+    of each id with their row counts, then per id the tuple count and, per
+    column, whether its smallest and largest non-null values differ.
+    """
     fact = Month(spark, root).fact
     cols = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal"]
-    per_id = fact.groupBy("trans_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*cols)).alias("variants"),
-        *[F.count_distinct(c).alias(f"_n_{c}") for c in cols],
+    variants = fact.groupBy("trans_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = variants.groupBy("trans_id").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("variants"),
+        *[(F.min(c) != F.max(c)).alias(f"_d_{c}") for c in cols],
     )
-    differing = F.array_compact(F.array(*[F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in cols]))
+    differing = F.array_compact(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in cols]))
     return per_id.where(F.col("variants") > 1).select("trans_id", "rows", "variants", F.array_sort(differing).alias("differing"))
 
 
