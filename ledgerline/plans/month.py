@@ -45,6 +45,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the input in a single pass
+    and lets later reads prune columns and push filters into the scan.
+    """
+    path = work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Month:
     """Lazy derived datasets over the input tables in ``root``."""
 
@@ -84,7 +95,7 @@ class Month:
     @cached_property
     def accepted(self) -> DataFrame:
         """Accepted day rows, checkpointed once so the fact and the four dimensions read the feed once."""
-        return landing.accepted_day_rows(self.typed).checkpoint()
+        return materialize(self.spark, landing.accepted_day_rows(self.typed), "accepted")
 
     @cached_property
     def fact_with_files(self) -> DataFrame:
@@ -117,12 +128,13 @@ class Month:
     @cached_property
     def _warehouse(self) -> Warehouse:
         # Each rule joins the same histories; checkpointing them once keeps every rule's plan short.
+        s = self.spark
         return Warehouse(
-            fact=self.fact.checkpoint(),
-            terminals=self.versions("terminals").checkpoint(),
-            cards=self.versions("cards").checkpoint(),
-            accounts=self.versions("accounts").checkpoint(),
-            clients=self.versions("clients").checkpoint(),
+            fact=materialize(s, self.fact, "fact"),
+            terminals=materialize(s, self.versions("terminals"), "terminals"),
+            cards=materialize(s, self.versions("cards"), "cards"),
+            accounts=materialize(s, self.versions("accounts"), "accounts"),
+            clients=materialize(s, self.versions("clients"), "clients"),
         )
 
     def warehouse(self) -> Warehouse:

@@ -32,7 +32,7 @@ from ledgerline.functions import is_open, ntz
 from ledgerline.operators import rules, scd2
 from ledgerline.operators.rules import Warehouse
 from ledgerline.plans.load import read_fact, rejected_files, write_fact
-from ledgerline.plans.month import Month, as_date, load_ts
+from ledgerline.plans.month import Month, as_date, load_ts, materialize
 from ledgerline.sources import landing
 
 DIMENSIONS = ["terminals", "cards", "accounts", "clients"]
@@ -205,7 +205,7 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
         )
         versions.append(store.spark.read.parquet(path))
     wh = Warehouse(store.fact(), *versions)
-    hits = rules.all_rules(wh, days=days).checkpoint()
+    hits = materialize(store.spark, rules.all_rules(wh, days=days), "hits")
     store.write_report_days(hits)
     rejected_files(m).write.mode("overwrite").parquet(f"{store.path}/rejected")
     files = m.discovery.where(F.col("status") == "ok").select("file_name", "business_date").collect()
@@ -244,7 +244,7 @@ def advance(store: Store, month: Month, day_files: dict) -> None:
         )
         versions.append(store.spark.read.parquet(path))
     wh = Warehouse(store.fact(), *versions)
-    store.write_report_days(rules.all_rules(wh, days=days).checkpoint())
+    store.write_report_days(materialize(store.spark, rules.all_rules(wh, days=days), "hits"))
     archive_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
     store.spark.createDataFrame([(f, d) for d in days for f in day_files[d]], archive_schema).coalesce(1).write.mode("append").parquet(
         f"{store.path}/archive"

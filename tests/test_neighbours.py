@@ -36,7 +36,7 @@ def _rows(seed: int, n: int):
 def test_neighbours_equal_whole_key_window(spark):
     for seed in range(4):
         df = spark.createDataFrame(_rows(seed, 400), SCHEMA)
-        got = neighbours(df, ["k"], ["ts", "id"], ["v", "ts"], F.date_trunc("hour", "ts"), lags=3, leads=2)
+        got = neighbours(df, ["k"], ["ts", "id"], ["v", "ts"], F.date_trunc("hour", "ts"), lags=3, leads=2, hot_rows=[None, 0, 100, 10**9][seed])
         w = Window.partitionBy("k").orderBy("ts", "id")
         want = df
         for k in (1, 2, 3):
