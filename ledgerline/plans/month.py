@@ -94,8 +94,8 @@ class Month:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """Accepted day rows, checkpointed once so the fact and the four dimensions read the feed once."""
-        return materialize(self.spark, landing.accepted_day_rows(self.typed), "accepted")
+        """Accepted day rows (a plan; jobs that reuse them go through ``warehouse``)."""
+        return landing.accepted_day_rows(self.typed)
 
     @cached_property
     def fact_with_files(self) -> DataFrame:
@@ -128,13 +128,19 @@ class Month:
     @cached_property
     def _warehouse(self) -> Warehouse:
         # Each rule joins the same histories; checkpointing them once keeps every rule's plan short.
+        # The accepted rows feed the fact and all four histories, so the feed is read once.
         s = self.spark
+        accepted = materialize(s, self.accepted, "accepted")
+        versions = {
+            d: materialize(s, scd2.rebuild(self.history(d), scd2.stage(accepted, schemas.DIMENSIONS[d]), schemas.DIMENSIONS[d]), d)
+            for d in ("terminals", "cards", "accounts", "clients")
+        }
         return Warehouse(
-            fact=materialize(s, self.fact, "fact"),
-            terminals=materialize(s, self.versions("terminals"), "terminals"),
-            cards=materialize(s, self.versions("cards"), "cards"),
-            accounts=materialize(s, self.versions("accounts"), "accounts"),
-            clients=materialize(s, self.versions("clients"), "clients"),
+            fact=materialize(s, landing.fact_rows(accepted).drop("file_name"), "fact"),
+            terminals=versions["terminals"],
+            cards=versions["cards"],
+            accounts=versions["accounts"],
+            clients=versions["clients"],
         )
 
     def warehouse(self) -> Warehouse:
