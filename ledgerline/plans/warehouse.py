@@ -194,17 +194,18 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
         return days
     last = days[-1]
     m = Month(month.spark, month.root, last_day=last)
-    store.write_fact_days(m.fact)
+    shared = m.warehouse()
+    store.write_fact_days(shared.fact)
     versions = []
-    for d in DIMENSIONS:
+    for d, frame in zip(DIMENSIONS, [shared.terminals, shared.cards, shared.accounts, shared.clients]):
         spec = schemas.DIMENSIONS[d]
         path = f"{store.path}/history/{d}/v=1"
-        m.versions(d).repartition(spec.key).write.mode("overwrite").parquet(path)
+        frame.repartition(spec.key).write.mode("overwrite").parquet(path)
         store.spark.createDataFrame([(1, last)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{store.path}/history/{d}/_published"
         )
         versions.append(store.spark.read.parquet(path))
-    wh = Warehouse(store.fact(), *versions)
+    wh = Warehouse(shared.fact, *versions)
     hits = materialize(store.spark, rules.all_rules(wh, days=days), "hits")
     store.write_report_days(hits)
     rejected_files(m).write.mode("overwrite").parquet(f"{store.path}/rejected")
@@ -231,7 +232,7 @@ def advance(store: Store, month: Month, day_files: dict) -> None:
         return
     days = sorted(day_files)
     files = sorted({f for fs in day_files.values() for f in fs})
-    accepted = month.accepted.where(F.col("file_name").isin(files))
+    accepted = materialize(store.spark, month.accepted.where(F.col("file_name").isin(files)), "accepted")
     store.write_fact_days(landing.fact_rows(accepted).drop("file_name"))
     versions = []
     for d in DIMENSIONS:
