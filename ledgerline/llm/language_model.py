@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import tables
-from ledgerline.llm.words import find_words, mix, text_bytes
+from ledgerline.llm.words import find_words, mix, pieces
 from ledgerline.plans.month import materialize
 
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 1000
 #: Weight of the failure arc, as so many further occurrences of a state.
 BACKOFF = 50.0
 _END, _START = np.uint64(1), np.uint64(2)
@@ -42,15 +42,16 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, size).T).view(np.uint64)[:, 0]
 
 
-def events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def events(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all tokens (the words of each text and one end) and of each with the one before; tokens per text."""
-    words = find_words(*text_bytes(texts))
-    n = words.counts + 1
+    parts = [find_words(data, at) for _, data, at in pieces(pa.table([texts], names=["text"]).combine_chunks().to_batches()[0])]
+    n = np.concatenate([part.counts for part in parts]) + 1
     last = np.cumsum(n) - 1
     tokens = np.full(int(n.sum()), _END, np.uint64)
     inner = np.ones(len(tokens), bool)
     inner[last] = False
-    tokens[inner] = words.hashes
+    tokens[inner] = np.concatenate([part.hashes for part in parts])
+    del parts
     before = np.concatenate([[_START], tokens[:-1]]).astype(np.uint64)
     before[last - n + 1] = _START
     return tokens, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - _PAIR_BITS), n

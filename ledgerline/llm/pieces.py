@@ -54,9 +54,16 @@ class Encoder(dict):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids), default=1)
         self.beside: dict[tuple[str, str], bool] = {}
-        # A piece holds the space mark only at its front, and no line break: there all paths meet.
-        inner = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in vocabulary.ids)
-        self.stretches = re.compile(r"(?s).+" if inner else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        # Where no piece of the vocabulary reaches across, all paths meet, and what lies between is worked out once:
+        # before a space mark, around a line break, and mostly between letters and other characters.
+        letter = r"[^\W\d_]"
+        whole = [p.lstrip(SPACE) for p in vocabulary.ids]
+        if any(SPACE in p or "\n" in p for p in whole):
+            self.stretches = re.compile(r"(?s).+")
+        elif any(re.search(letter, p) and not re.fullmatch(f"{letter}+", p) for p in whole):
+            self.stretches = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        else:
+            self.stretches = re.compile(rf"\n|{SPACE}*{letter}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d_])+|{SPACE}+")
 
     def merged(self, text: str) -> list[str]:
         """A short text merged pair by pair: the highest priority first, then the leftmost."""
