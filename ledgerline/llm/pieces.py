@@ -56,14 +56,15 @@ class Encoder(dict):
         self.beside: dict[tuple[str, str], bool] = {}
         # Where no piece of the vocabulary reaches across, all paths meet, and what lies between is worked out once:
         # before a space mark, around a line break, and mostly between letters and other characters.
-        letter = r"[^\W\d_]"
         whole = [p.lstrip(SPACE) for p in vocabulary.ids]
+        figures = re.escape("_" + "".join(sorted({c for p in whole for c in p if c.isalnum() and not c.isalpha()})))
+        letter = rf"[^\W\d{figures}]"
         if any(SPACE in p or "\n" in p for p in whole):
             self.stretches = re.compile(r"(?s).+")
         elif any(re.search(letter, p) and not re.fullmatch(f"{letter}+", p) for p in whole):
             self.stretches = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         else:
-            self.stretches = re.compile(rf"\n|{SPACE}*{letter}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d_])+|{SPACE}+")
+            self.stretches = re.compile(rf"\n|{SPACE}*{letter}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d{figures}])+|{SPACE}+")
 
     def merged(self, text: str) -> list[str]:
         """A short text merged pair by pair: the highest priority first, then the leftmost."""
