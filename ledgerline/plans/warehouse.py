@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +57,14 @@ class Store:
         self.path = path.rstrip("/")
 
     def _exists(self, sub: str) -> bool:
+        """Whether the folder holds data; any other storage error is raised, never taken for an empty folder."""
         try:
             self.spark.read.parquet(f"{self.path}/{sub}").limit(0).collect()
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     # -- fact --------------------------------------------------------------
     def fact(self) -> DataFrame:

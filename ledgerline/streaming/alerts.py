@@ -244,6 +244,8 @@ def terminal_hourly(spark: SparkSession, source: str, checkpoint: str, sink: str
     def write(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
+    # A first, empty batch gives a stream without rows its columns.
+    spark.createDataFrame([], HOURLY_OUT).drop("_epoch").write.mode("overwrite").parquet(f"{sink}/epoch=-1")
     _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     changes = spark.read.schema(HOURLY_OUT).parquet(f"{sink}/epoch=*")
     latest = changes.groupBy("terminal", "hour_start").agg(F.max_by(F.struct("total", "declined", "amount"), "_epoch").alias("v"))
@@ -291,8 +293,6 @@ def _sessions(gap_seconds: int):
         def snap(c):
             return (key[0], c[0].to_pydatetime(), c[1].to_pydatetime(), c[2], c[3], c[4], len(c[5]))
 
-        import datetime as dt
-
         for r in frame.itertuples(index=False):
             ts = pd.Timestamp(r.trans_date)
             if cur is not None and ts - cur[1] <= gap:
