@@ -10,7 +10,8 @@ Equal shingle sets are one node from the start. Within a key, pairs are not spel
 
 1. every document is compared with the smallest id of its keys, the one it shares most keys with;
 2. what this links becomes a component; only keys that still hold documents of different components are
-   looked at again, and there only pairs across components whose signature bits are close.
+   looked at again, and there only pairs across components that can still be similar: the number of bits in
+   which two parity sketches differ is never above the number of runs that only one of the sets has.
 
 So a group of n near copies costs n comparisons, and a link that joins two components is never passed over.
 """
@@ -22,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import tables
@@ -33,11 +34,13 @@ from ledgerline.plans.month import materialize
 CHUNKS, SYMBOLS = 10, 5
 #: Of 64 signature bits, a pair at similarity 0.8 differs in 6.4 on average, and in more than 20 once in a million.
 BIT_DISTANCE = 20
+#: 64-bit words of a parity sketch. Sets of up to some 1,500 runs are told apart well; of larger ones more pairs are confirmed in full.
+PARITY_WORDS = 16
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 1 << 31, 64, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, 64, dtype=np.uint32)
 
-SKETCH = "id long, n_shingles long, set_low long, set_high long, bits long, keys array<long>"
+SKETCH = "id long, n_shingles long, set_low long, set_high long, bits long, parity array<long>, keys array<long>"
 
 
 def shingle_sets(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +64,21 @@ def signature_keys(symbols: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
+def parity_sketches(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` words for each set, in which every member has flipped one bit."""
+    words = np.zeros(len(sizes) * PARITY_WORDS, np.uint64)
+    spread = mix(sets ^ np.uint64(0x2545F4914F6CDD1D))
+    word = np.repeat(np.arange(len(sizes)) * PARITY_WORDS, sizes) + (spread % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(words, word, np.uint64(1) << (spread >> np.uint64(58)))
+    return words.reshape(-1, PARITY_WORDS)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """A table of 64-bit values as one list for each row."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.view(np.int64).ravel()))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, at in pieces(batch):
@@ -78,9 +96,16 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 high[full] = np.add.reduceat(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), begins)
             # The lowest bits of a minimum are as good as random; the highest are mostly zero.
             bits = np.packbits(((symbols * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8), axis=1).view(np.int64)[:, 0]
-            keys = signature_keys(symbols).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-            yield pa.record_batch([part.column("id"), pa.array(sizes), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), pa.array(bits), lists], names=["id", "n_shingles", "set_low", "set_high", "bits", "keys"])
+            columns = {
+                "id": part.column("id"),
+                "n_shingles": pa.array(sizes),
+                "set_low": pa.array(low.view(np.int64)),
+                "set_high": pa.array(high.view(np.int64)),
+                "bits": pa.array(bits),
+                "parity": _lists(parity_sketches(sets, sizes)),
+                "keys": _lists(signature_keys(symbols)),
+            }
+            yield pa.record_batch(columns)
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -107,6 +132,16 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _can_be_linked(percent: int) -> Column:
+    """Whether the sketches of two sets allow enough common runs.
+
+    At ``percent`` similarity, sets of m and n runs differ in at most (m + n) * (100 - percent) / (100 + percent).
+    """
+    differing = sum((F.bit_count(F.col(f"p{k}").bitwiseXOR(F.col(f"q{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
+    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= BIT_DISTANCE
+    return near & (differing * (100 + percent) <= (F.col("n_shingles") + F.col("n_b")) * (100 - percent))
+
+
 def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose word shingles overlap.
 
@@ -122,9 +157,10 @@ def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialize(spark, rows.mapInArrow(partial(_sketches, width=width), SKETCH), "near_sketches")
     nodes = sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_low", "set_high")
-    nodes = materialize(spark, nodes.agg(F.min("id").alias("id"), F.first("bits").alias("bits"), F.first("keys").alias("keys")), "near_nodes")
+    same = [F.first(name).alias(name) for name in ("n_shingles", "bits", "parity", "keys")]
+    nodes = materialize(spark, nodes.agg(F.min("id").alias("id"), *same), "near_nodes")
 
-    index = nodes.select("id", "bits", F.explode("keys").alias("key"))
+    index = nodes.select("id", F.explode("keys").alias("key"))
     shared = index.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last")
     shared = materialize(spark, shared.select("key", "least"), "near_keys")
     members = materialize(spark, index.join(shared, "key"), "near_members")
@@ -136,13 +172,15 @@ def near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     links = materialize(spark, _links(first, texts, width, percent), "near_links")
     labels = connect(links)
 
-    members = members.join(labels, "id", "left").select("key", "id", "bits", F.coalesce("component", "id").alias("component"))
+    members = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     members = materialize(spark, members, "near_members")
     mixed = members.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("key")
-    mixed = materialize(spark, members.join(materialize(spark, mixed, "near_keys"), "key"), "near_members")
-    other = mixed.select("key", F.col("id").alias("b"), F.col("bits").alias("bits_b"), F.col("component").alias("component_b"))
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= BIT_DISTANCE
-    across = mixed.join(other, (mixed.key == other.key) & (F.col("component") < F.col("component_b")) & close)
+    mixed = members.join(materialize(spark, mixed, "near_keys"), "key")
+    parity = [F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS)]
+    mixed = materialize(spark, mixed.join(nodes.select("id", "n_shingles", "bits", *parity), "id"), "near_members")
+    names = {"key": "key_b", "id": "b", "component": "component_b", "n_shingles": "n_b", "bits": "bits_b"} | {f"p{k}": f"q{k}" for k in range(PARITY_WORDS)}
+    other = mixed.withColumnsRenamed(names)
+    across = mixed.join(other, (F.col("key") == F.col("key_b")) & (F.col("component") < F.col("component_b")) & _can_be_linked(percent))
     across = across.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     labels = connect(links.unionByName(_links(across, texts, width, percent)))
 

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm.components import connect
-from ledgerline.llm.near_dedup import near_duplicates
+from ledgerline.llm.near_dedup import near_duplicates, parity_sketches
 
 
 def shingle_set(text, width):
@@ -60,3 +61,13 @@ def test_odd_tables(spark):
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (901, 900), (5, 5)], "x long, y long").repartition(4)
     assert {tuple(r) for r in connect(chain).collect()} == {(i, 0) for i in range(301)} | {(900, 900), (901, 900)}
+
+
+def test_parity_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(1)
+    runs = draw.integers(0, 1 << 63, 900, dtype=np.uint64)
+    sets = [np.unique(draw.choice(runs, n)) for n in (0, 1, 5, 60, 400, 2000) for _ in range(4)]
+    sketches = parity_sketches(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, one in zip(sets, sketches):
+        for b, two in zip(sets, sketches):
+            assert np.bitwise_count(one ^ two).sum() <= len(np.setxor1d(a, b))
