@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bucket_type(df: DataFrame, bucket: Column) -> str:
-    return df.select(bucket.alias("_t")).schema["_t"].dataType.simpleString()
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join on ``on`` treating nulls as equal, keeping one copy of each join column."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
@@ -35,25 +31,14 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str)
 
 
 def neighbours(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket: Column,
-               lags: int = 0, leads: int = 0, hot_rows: int | None = 5_000_000) -> DataFrame:
+               lags: int = 0, leads: int = 0) -> DataFrame:
     """Add ``{v}_lag{k}`` (k = 1..lags) and ``{v}_lead{k}`` (k = 1..leads) for each value column.
 
     ``bucket`` must not decrease along ``order`` (for example the hour of the
-    first order column).  Only keys with more than ``hot_rows`` rows are split
-    into buckets; the others stay whole and need no stitching.  The hot keys are
-    found by a count per key that combines map-side, and there are at most
-    (rows / hot_rows) of them, so their list is small by construction.  With
-    ``hot_rows=None`` every key is split.  As in a window, rows with a null
-    key form one sequence.
+    first order column).  Every key is split, whatever its size.  As in a
+    window, rows with a null key form one sequence.
     """
-    if hot_rows is None:
-        tagged = df.withColumn("_b", bucket)
-    else:
-        hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(*keys)
-        hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-        tagged = _join_null_safe(df, hot, keys, "left").withColumn(
-            "_b", F.when(F.col("_hot"), bucket).otherwise(F.lit(None).cast(bucket_type(df, bucket)))
-        ).drop("_hot")
+    tagged = df.withColumn("_b", bucket)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
     b = (
         tagged
@@ -67,15 +52,13 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], values: list[st
         for v in values:
             b = b.withColumn(f"{v}_lead{k}", F.lead(v, k).over(in_bucket))
 
-    # Keys left whole have one bucket with nothing before or after it.
-    whole = F.col("_b").isNull()
     edge = F.lit(False)
     per_bucket = None
     over_buckets = Window.partitionBy(*keys).orderBy("_b")
     if lags:
         edge = edge | (F.col("_rn") <= lags)
         tails = (
-            b.where(~whole & (F.col("_rn") > F.col("_cnt") - lags))
+            b.where((F.col("_rn") > F.col("_cnt") - lags))
             .groupBy(*keys, "_b")
             .agg(F.sort_array(F.collect_list(F.struct("_rn", *values))).alias("_tail"))
         )
@@ -84,7 +67,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], values: list[st
     if leads:
         edge = edge | (F.col("_rn") > F.col("_cnt") - leads)
         heads = (
-            b.where(~whole & (F.col("_rn") <= leads))
+            b.where((F.col("_rn") <= leads))
             .groupBy(*keys, "_b")
             .agg(F.sort_array(F.collect_list(F.struct("_rn", *values))).alias("_head"))
         )
@@ -94,7 +77,6 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], values: list[st
 
     if per_bucket is None:
         return b.drop("_b", "_rn", "_cnt")
-    edge = edge & ~whole
     inner = b.where(~edge)
     outer = _join_null_safe(b.where(edge), per_bucket, [*keys, "_b"], "left")
     for k in range(1, lags + 1):

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.operators import rules
 from ledgerline.plans import reports
 from ledgerline.plans.month import DEFAULT_DAY, Month, as_date, work_dir
-from ledgerline.plans.warehouse import Store, bootstrap, daily_run, replay_day_by_day
+from ledgerline.plans.warehouse import Store, bootstrap, daily_run, load_day, replay_day_by_day
 
 REPORT_OUT = schemas.REPORT_COLUMNS + ["business_date"]
 
@@ -43,8 +44,10 @@ def daily_fraud_report(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataF
 
 def daily_load(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
     """Load one day into the fact partition and the staging tables; returns the day's fact rows."""
-    store, month = _warehouse_before(spark, root, day, "daily_load")
-    daily_run(store, month, day, stop_after="load")
+    store = Store(spark, work_dir(spark, "daily_load"))
+    loaded = load_day(store, Month(spark, root), day)
+    if loaded is not None:
+        store.archive(loaded)
     return store.fact().where(F.col("trans_day") == F.lit(as_date(day)))
 
 
@@ -58,23 +61,26 @@ def rerun_day(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
 
 
 def second_file_append(spark: SparkSession, root: str) -> DataFrame:
-    """For days with a second ('_2') file: load the main file, then append the second, rebuild the report."""
+    """For days with an accepted second ('_2') file: the stored fact rows after that file was added to the day.
+
+    All days are loaded without their second files, which are then appended in one write; the reports of the
+    days that have grown are rebuilt from the stored fact.
+    """
     month = Month(spark, root)
-    ok = month.discovery.where(F.col("status") == "ok").select("file_name", "business_date").collect()
-    seconds = sorted((r[1], r[0]) for r in ok if r[0].endswith("_2.xlsx"))
-    outputs = []
-    for day, second in seconds:
-        others = [r[0] for r in ok if r[1] == day and r[0] != second]
-        if not others:
-            continue
-        store, _ = _warehouse_before(spark, root, day, "second_file")
-        daily_run(store, month, day, files=others)
-        daily_run(store, month, day, files=[second], mode="append")
-        outputs.append(day)
-    if not outputs:
-        return month.fact_with_files.limit(0).select(*schemas.FACT_SCHEMA.fieldNames(), "file_name")
-    # The stored fact keeps no file names; the appended partition is exactly each file's distinct day rows.
-    return month.fact_with_files.where(F.col("trans_day").isin(outputs)).select(*schemas.FACT_SCHEMA.fieldNames(), "file_name")
+    store = Store(spark, work_dir(spark, "second_file"))
+    files = month.accepted_files
+    is_second = F.col("file_name").endswith("_2.xlsx")
+    second = files.where(is_second).join(files.where(~is_second).select("business_date"), "business_date", "left_semi")
+    wh = month.warehouse()
+    fact = month.loaded_fact
+    store.write_fact_days(fact.join(second.select("file_name"), "file_name", "left_anti"))
+    store.append_fact(fact.join(second.select("file_name"), "file_name", "left_semi"))
+    days = sorted(r[0] for r in second.select("business_date").distinct().collect())
+    if days:
+        wh.fact = store.fact()
+        store.write_report_days(rules.all_rules(wh, days=days))
+    grown = second.select(F.col("business_date").alias("trans_day")).distinct()
+    return store.fact_with_files().join(grown, "trans_day", "left_semi").select(*schemas.FACT_SCHEMA.fieldNames(), "file_name")
 
 
 def scd2_day_by_day_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -93,11 +99,3 @@ def client_fraud_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_hit_confirmation(spark: SparkSession, root: str) -> DataFrame:
     return reports.rule_hit_confirmation(backfill_run(spark, root), Month(spark, root))
-
-
-def refused_files(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerline.plans.load import rejected_files
-
-    return rejected_files(Month(spark, root))
-
-

@@ -11,6 +11,10 @@ from ledgerline.plans.oracle import MONTH_CTES
 from ledgerline.sources import landing
 
 
+#: Why a file with a loadable name was refused.
+BLANK_CELL = "blank_blocking_cell"
+
+
 def landed_file_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks in the landing listing with their business date and load status."""
     return Month(spark, root).discovery
@@ -91,12 +95,10 @@ def stage_clients(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write fact rows partitioned by trans_day; an overwrite replaces only the days written.
 
-    Rows are spread by day before the write so each day lands in few files;
-    within a day the shuffle key adds trans_id so a large day still splits.
+    The rebalance brings small days into one file each and splits large ones.
     """
     (
-        fact.repartition("trans_day", "trans_id")
-        .sortWithinPartitions("trans_day")
+        fact.hint("rebalance", "trans_day")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trans_day")
@@ -171,8 +173,7 @@ def daily_load_rows(m: Month, day) -> DataFrame:
 
 def rejected_files(m: Month) -> DataFrame:
     """Loadable files refused for blank blocking cells, and names that can never load."""
-    day = landing.on_business_day(m.typed)
-    refused = landing.file_verdicts(day).where(F.col("rejected")).select("file_name", F.lit("blank_blocking_cell").alias("reason"))
+    refused = landing.refused_files(m.feed, m.discovery).withColumn("reason", F.lit(BLANK_CELL))
     unloadable = m.discovery.where(F.col("status") != "ok").select("file_name", F.concat(F.lit("name_"), F.col("status")).alias("reason"))
     return refused.unionByName(unloadable)
 

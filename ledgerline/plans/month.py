@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions import ntz
 from ledgerline.operators import scd2
 from ledgerline.operators.rules import Warehouse
 from ledgerline.sources import landing, tables
@@ -92,10 +93,15 @@ class Month:
     def typed(self) -> DataFrame:
         return landing.typed_feed(self.feed, self.discovery)
 
+    @cached_property
+    def accepted_files(self) -> DataFrame:
+        """Loadable files that are not refused; found once and written, as every load starts from this short list."""
+        return materialize(self.spark, landing.accepted_files(self.feed, self.discovery), "accepted_files")
+
     @cached_property
     def accepted(self) -> DataFrame:
         """Accepted day rows (a plan; jobs that reuse them go through ``warehouse``)."""
-        return landing.accepted_day_rows(self.typed)
+        return landing.accepted_day_rows(self.feed, self.accepted_files)
 
     @cached_property
     def fact_with_files(self) -> DataFrame:
@@ -110,8 +116,19 @@ class Month:
         rows = self.discovery.where(F.col("status") == "ok").select("business_date").distinct().collect()
         return sorted(r[0] for r in rows)
 
+    def feed_on(self, day) -> DataFrame:
+        """Feed rows dated on ``day``, as a range that reaches the scan."""
+        day = as_date(day)
+        return self.feed.where((F.col("date") >= ntz(f"{day} 00:00:00")) & (F.col("date") < ntz(load_ts(day))))
+
+    def discovery_on(self, day) -> DataFrame:
+        """Loadable names of one business day."""
+        return self.discovery.where((F.col("status") == "ok") & (F.col("business_date") == F.lit(as_date(day))))
+
     def accepted_on(self, day) -> DataFrame:
-        return self.accepted.where(F.col("business_date") == F.lit(as_date(day)))
+        """One day's accepted rows; nothing else of the feed is read."""
+        feed = self.feed_on(day)
+        return landing.accepted_day_rows(feed, landing.accepted_files(feed, self.discovery_on(day)))
 
     # -- history -----------------------------------------------------------
     def staged_on(self, dimension: str, day) -> DataFrame:
@@ -135,8 +152,9 @@ class Month:
             d: materialize(s, scd2.rebuild(self.history(d), scd2.stage(accepted, schemas.DIMENSIONS[d]), schemas.DIMENSIONS[d]), d)
             for d in ("terminals", "cards", "accounts", "clients")
         }
+        self.loaded_fact = materialize(s, landing.fact_rows(accepted), "fact")
         return Warehouse(
-            fact=materialize(s, landing.fact_rows(accepted).drop("file_name"), "fact"),
+            fact=self.loaded_fact.drop("file_name"),
             terminals=versions["terminals"],
             cards=versions["cards"],
             accounts=versions["accounts"],

@@ -12,7 +12,7 @@ from ledgerline.operators import rules
 from ledgerline.operators.neighbours import neighbours
 from ledgerline.operators.owners import VALIDITY, link, owner_chain
 from ledgerline.operators.rules import Warehouse
-from ledgerline.plans.month import DEFAULT_DAY, FIRST_DAY, LAST_DAY, Month, as_date
+from ledgerline.plans.month import DEFAULT_DAY, FIRST_DAY, LAST_DAY, Month, as_date, materialize
 from ledgerline.plans.oracle import MONTH_CTES, OPEN_CTES, rebuild_ctes
 from ledgerline.schemas import DECLINED, REPORT_COLUMNS
 
@@ -75,11 +75,6 @@ def fraud_report_range(spark: SparkSession, root: str, first=FIRST_DAY, last=LAS
     return rules.all_rules(m.warehouse(), first=as_date(first), last=as_date(last)).select(*REPORT_COLUMNS)
 
 
-def monthly_reports(m: Month) -> DataFrame:
-    """Every daily report of the month in one plan: each day's rules against that day's state."""
-    return rules.all_rules(m.warehouse(), days=m.report_days())
-
-
 def owner_as_of_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row's card, account and client versions valid right after its day was loaded."""
     m = Month(spark, root)
@@ -139,7 +134,7 @@ def transaction_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def next_transaction_per_account(spark: SparkSession, root: str) -> DataFrame:
     """For each transaction with an account, the account's next transaction: city, time and gap in hours."""
-    rows = transaction_enrichment_rows(Month(spark, root)).where(F.col("account_num").isNotNull())
+    rows = materialize(spark, transaction_enrichment_rows(Month(spark, root)).where(F.col("account_num").isNotNull()), "account_rows")
     order = ["trans_date", "trans_id", "amt", "card_num", "terminal", "terminal_city"]
     seq = neighbours(rows, ["account_num"], order, ["terminal_city", "trans_date"], F.date_trunc("hour", "trans_date"), leads=1)
     return seq.select(
@@ -151,7 +146,7 @@ def next_transaction_per_account(spark: SparkSession, root: str) -> DataFrame:
 
 def card_previous_operations(spark: SparkSession, root: str) -> DataFrame:
     """For each fact row, amount, result and time of the card's three previous rows."""
-    fact = Month(spark, root).fact
+    fact = materialize(spark, Month(spark, root).fact, "fact")
     order = ["trans_date", "trans_id", "amt", "oper_result", "terminal", "oper_type"]
     seq = neighbours(fact, ["card_num"], order, ["amt", "oper_result", "trans_date"], F.date_trunc("hour", "trans_date"), lags=3)
     cols = ["card_num", "trans_id", "trans_date", "amt", "oper_result"]

@@ -32,17 +32,18 @@ from ledgerline import schemas
 from ledgerline.functions import is_open, ntz
 from ledgerline.operators import rules, scd2
 from ledgerline.operators.rules import Warehouse
-from ledgerline.plans.load import read_fact, rejected_files, write_fact
+from ledgerline.plans.load import BLANK_CELL, read_fact, rejected_files, write_fact
 from ledgerline.plans.month import Month, as_date, load_ts, materialize
 from ledgerline.sources import landing
 
 DIMENSIONS = ["terminals", "cards", "accounts", "clients"]
 OWNER_FIELDS = ["passport", "fio", "phone"]
 REPORT_PART_SCHEMA = T.StructType(schemas.REPORT_SCHEMA.fields + [T.StructField("business_date", T.DateType())])
-LOADS_SCHEMA = T.StructType(
-    [T.StructField("business_date", T.DateType()), T.StructField("seq", T.LongType()), T.StructField("files", T.ArrayType(T.StringType()))]
-)
-PUBLISHED_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("business_date", T.DateType())])
+#: The stored fact also keeps each row's file, so that a file is never appended twice.
+STORED_FACT_SCHEMA = T.StructType(schemas.FACT_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
+LOADS_SCHEMA = T.StructType([T.StructField("business_date", T.DateType()), T.StructField("files", T.ArrayType(T.StringType()))])
+ARCHIVE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
+PUBLISHED_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("business_date", T.DateType()), T.StructField("since", T.DateType())])
 
 
 class DayRefused(RuntimeError):
@@ -72,15 +73,25 @@ class Store:
             return self.spark.createDataFrame([], schemas.FACT_SCHEMA)
         return read_fact(self.spark, f"{self.path}/fact")
 
+    def fact_with_files(self) -> DataFrame:
+        if not self._exists("fact"):
+            return self.spark.createDataFrame([], STORED_FACT_SCHEMA)
+        return self.spark.read.schema(STORED_FACT_SCHEMA).parquet(f"{self.path}/fact").select(*STORED_FACT_SCHEMA.fieldNames())
+
     def write_fact_days(self, rows: DataFrame) -> None:
         """Replace the fact partitions of the days present in ``rows``."""
-        write_fact(rows.select(*schemas.FACT_SCHEMA.fieldNames()), f"{self.path}/fact")
+        write_fact(rows.select(*STORED_FACT_SCHEMA.fieldNames()), f"{self.path}/fact")
 
-    def write_fact_day(self, day, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace (or append to) one day's fact partition, also when ``rows`` is empty."""
+    def write_fact_day(self, day, rows: DataFrame) -> None:
+        """Replace one day's fact partition, also when ``rows`` is empty."""
         part = f"{self.path}/fact/trans_day={as_date(day).isoformat()}"
-        cols = [c for c in schemas.FACT_SCHEMA.fieldNames() if c != "trans_day"]
-        rows.select(*cols).repartition(max(1, self.spark.sparkContext.defaultParallelism // 4), "trans_id").write.mode(mode).parquet(part)
+        rows.select(*STORED_FACT_SCHEMA.fieldNames()).drop("trans_day").hint("rebalance").write.mode("overwrite").parquet(part)
+
+    def append_fact(self, rows: DataFrame) -> None:
+        """Add the rows of files that the fact does not hold yet."""
+        held = self.fact_with_files().select("trans_day", "file_name").distinct()
+        fresh = rows.join(held, ["trans_day", "file_name"], "left_anti")
+        write_fact(fresh.select(*STORED_FACT_SCHEMA.fieldNames()), f"{self.path}/fact", mode="append")
 
     # -- staging -----------------------------------------------------------
     def write_staging(self, dimension: str, staged: DataFrame) -> None:
@@ -100,13 +111,32 @@ class Store:
             return None
         return self._published(dimension).agg(F.max("version")).collect()[0][0]
 
-    def history(self, dimension: str) -> DataFrame:
+    def history(self, dimension: str, before=None) -> DataFrame:
+        """The newest snapshot, or the newest one dated before the day ``before`` if there is one.
+
+        A load that starts from the state before its first day gives the same result when it is run again,
+        whatever an earlier attempt has published.
+        """
         spec = schemas.DIMENSIONS[dimension]
         v = self.latest_version(dimension)
         if v is None:
             raise FileNotFoundError(f"no published {dimension} history in {self.path}")
+        if before is not None:
+            v = (self.snapshot_before(dimension, before) or (v, None))[0]
         return self.spark.read.schema(spec.history_schema()).parquet(f"{self.path}/history/{dimension}/v={v}")
 
+    def snapshot_before(self, dimension: str, day) -> tuple[int, dt.date] | None:
+        """Version and date of the newest snapshot that holds every load before ``day`` up to its date, and no later one.
+
+        A snapshot no longer counts once days up to its date have been loaded again.
+        """
+        limit = as_date(day)
+        for version, date, since in sorted(self._published(dimension).collect(), reverse=True):
+            if date < limit:
+                return version, date
+            limit = min(limit, since)
+        return None
+
     def publish_history(self, dimension: str, hist: DataFrame, day) -> None:
         """Write a complete snapshot as the next version, then publish it."""
         spec = schemas.DIMENSIONS[dimension]
@@ -114,7 +144,11 @@ class Store:
         scd2.history_columns(hist, spec).repartition(spec.key).write.mode("overwrite").parquet(
             f"{self.path}/history/{dimension}/v={v}"
         )
-        self.spark.createDataFrame([(v, as_date(day))], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.publish(dimension, v, day)
+
+    def publish(self, dimension: str, version: int, day, since=None) -> None:
+        """Let readers see a finished snapshot: the state after ``day``, with the days from ``since`` on loaded by this run."""
+        self.spark.createDataFrame([(version, as_date(day), as_date(since or day))], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/history/{dimension}/_published"
         )
 
@@ -125,10 +159,10 @@ class Store:
         Hits missing an owner field are refused into ``report_rejects``.
         """
         bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in OWNER_FIELDS])
-        hits = hits.select(*schemas.REPORT_COLUMNS)
+        hits = materialize(self.spark, hits.select(*schemas.REPORT_COLUMNS), "hits")
         d = as_date(day).isoformat()
-        hits.where(~bad).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/report/business_date={d}")
-        hits.where(bad).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/report_rejects/business_date={d}")
+        hits.where(~bad).write.mode("overwrite").parquet(f"{self.path}/report/business_date={d}")
+        hits.where(bad).write.mode("overwrite").parquet(f"{self.path}/report_rejects/business_date={d}")
         return self.report_day(day)
 
     def write_report_days(self, hits: DataFrame) -> None:
@@ -136,7 +170,7 @@ class Store:
         cols = schemas.REPORT_COLUMNS + ["business_date"]
         for sub, cond in (("report", ~bad), ("report_rejects", bad)):
             (
-                hits.where(cond).select(*cols).repartition("business_date").write.mode("overwrite")
+                hits.where(cond).select(*cols).hint("rebalance", "business_date").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(f"{self.path}/{sub}")
             )
 
@@ -149,33 +183,37 @@ class Store:
         return self.report().where(F.col("business_date") == F.lit(as_date(day)))
 
     # -- logs --------------------------------------------------------------
-    def _append(self, sub: str, rows: list[tuple], schema: T.StructType) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.path}/{sub}")
+    def _append_new(self, sub: str, rows: DataFrame) -> None:
+        """Append the rows that a log does not hold yet, so that a repeated run leaves one entry."""
+        if self._exists(sub):
+            rows = rows.join(self.spark.read.schema(rows.schema).parquet(f"{self.path}/{sub}"), rows.columns, "left_anti")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/{sub}")
 
-    def record_load(self, day, files: list[str]) -> None:
-        seq = self.last_load_seq() + 1
-        self._append("loads", [(as_date(day), seq, sorted(files))], LOADS_SCHEMA)
+    def archive(self, files: DataFrame) -> None:
+        """Mark files (file_name, business_date) as done."""
+        self._append_new("archive", files.select(*ARCHIVE_SCHEMA.fieldNames()))
 
-    def last_load_seq(self) -> int:
-        if not self._exists("loads"):
-            return 0
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.path}/loads").agg(F.max("seq")).collect()[0][0] or 0
+    def record_load(self, files: DataFrame) -> None:
+        """Log the files of each loaded day."""
+        self._append_new("loads", files.groupBy("business_date").agg(F.array_sort(F.collect_set("file_name")).alias("files")))
+
+    def record_refused(self, files: DataFrame) -> None:
+        """Log files that were not loaded, with the reason."""
+        self._append_new("rejected", files.select("file_name", "reason"))
+
+    def refused(self) -> DataFrame:
+        schema = "file_name string, reason string"
+        return self.spark.read.schema(schema).parquet(f"{self.path}/rejected") if self._exists("rejected") else self.spark.createDataFrame([], schema)
 
     def last_loaded_day(self) -> dt.date | None:
         if not self._exists("loads"):
             return None
         return self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.path}/loads").agg(F.max("business_date")).collect()[0][0]
 
-    def archive(self, files: list[str], day) -> None:
-        schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
-        if files:
-            self._append("archive", [(f, as_date(day)) for f in sorted(files)], schema)
-
     def archived(self) -> DataFrame:
-        schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
         if not self._exists("archive"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/archive")
+            return self.spark.createDataFrame([], ARCHIVE_SCHEMA)
+        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{self.path}/archive")
 
     def current(self) -> Warehouse:
         """Fact and published histories as the rules read them (open versions)."""
@@ -196,72 +234,77 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
         for d in DIMENSIONS:
             store.publish_history(d, month.history(d), dt.date.min)
         return days
-    last = days[-1]
-    m = Month(month.spark, month.root, last_day=last)
-    shared = m.warehouse()
-    store.write_fact_days(shared.fact)
+    m = Month(month.spark, month.root, last_day=days[-1])
+    _load_days(store, m.accepted, {d: month.history(d) for d in DIMENSIONS}, days)
+    store.record_refused(rejected_files(m))
+    store.archive(m.accepted_files)
+    store.record_load(m.accepted_files)
+    return days
+
+
+def _load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame], days: list[dt.date]) -> None:
+    """Write the fact, the histories that follow from ``opening``, and each day's report against its own state."""
+    accepted = materialize(store.spark, accepted, "accepted")
+    store.write_fact_days(landing.fact_rows(accepted))
     versions = []
-    for d, frame in zip(DIMENSIONS, [shared.terminals, shared.cards, shared.accounts, shared.clients]):
+    for d in DIMENSIONS:
         spec = schemas.DIMENSIONS[d]
-        path = f"{store.path}/history/{d}/v=1"
-        frame.repartition(spec.key).write.mode("overwrite").parquet(path)
-        store.spark.createDataFrame([(1, last)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{store.path}/history/{d}/_published"
-        )
-        versions.append(store.spark.read.parquet(path))
-    wh = Warehouse(shared.fact, *versions)
-    hits = materialize(store.spark, rules.all_rules(wh, days=days), "hits")
-    store.write_report_days(hits)
-    rejected_files(m).write.mode("overwrite").parquet(f"{store.path}/rejected")
-    files = m.discovery.where(F.col("status") == "ok").select("file_name", "business_date").collect()
-    seq = store.last_load_seq()
-    rows = [(d, seq + i + 1, sorted(r[0] for r in files if r[1] == d)) for i, d in enumerate(days)]
-    archive_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
-    archived = [(r[0], r[1]) for r in files if r[1] in set(days)]
-    if archived:
-        store.spark.createDataFrame(archived, archive_schema).coalesce(1).write.mode("append").parquet(f"{store.path}/archive")
-    store.spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.path}/loads")
-    return days
+        path = f"{store.path}/history/{d}/v={(store.latest_version(d) or 0) + 1}"
+        scd2.rebuild(opening[d], scd2.stage(accepted, spec), spec).repartition(spec.key).write.mode("overwrite").parquet(path)
+        versions.append((d, path))
+    for d, path in versions:
+        store.publish(d, int(path.rsplit("=", 1)[1]), days[-1], since=days[0])
+    wh = Warehouse(store.fact(), *[store.spark.read.parquet(path) for _, path in versions])
+    store.write_report_days(materialize(store.spark, rules.all_rules(wh, days=days), "hits"))
 
 
 def advance(store: Store, month: Month, day_files: dict) -> None:
     """Apply several new days (each with its files) to a loaded warehouse in one pass.
 
-    The histories are rebuilt from the published snapshots over the new days'
-    staged rows, the new fact partitions are written, and each day's report is
-    computed against the state right after that day, as ``daily_run`` would
-    leave it day by day.  Days must all be later than the last loaded one.
+    The histories are rebuilt over the new days' staged rows from the snapshots
+    before the first of them, so that a stopped run can be repeated.  Each day's
+    report is computed against the state right after that day, as ``daily_run``
+    would leave it day by day.  Days must all be later than the last loaded one.
     """
     if not day_files:
         return
     days = sorted(day_files)
-    files = sorted({f for fs in day_files.values() for f in fs})
-    accepted = materialize(store.spark, month.accepted.where(F.col("file_name").isin(files)), "accepted")
-    store.write_fact_days(landing.fact_rows(accepted).drop("file_name"))
-    versions = []
-    for d in DIMENSIONS:
-        spec = schemas.DIMENSIONS[d]
-        v = (store.latest_version(d) or 0) + 1
-        path = f"{store.path}/history/{d}/v={v}"
-        scd2.rebuild(store.history(d), scd2.stage(accepted, spec), spec).repartition(spec.key).write.mode("overwrite").parquet(path)
-        store.spark.createDataFrame([(v, days[-1])], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{store.path}/history/{d}/_published"
-        )
-        versions.append(store.spark.read.parquet(path))
-    wh = Warehouse(store.fact(), *versions)
-    store.write_report_days(materialize(store.spark, rules.all_rules(wh, days=days), "hits"))
-    archive_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("business_date", T.DateType())])
-    store.spark.createDataFrame([(f, d) for d in days for f in day_files[d]], archive_schema).coalesce(1).write.mode("append").parquet(
-        f"{store.path}/archive"
-    )
-    seq = store.last_load_seq()
-    rows = [(d, seq + i + 1, sorted(day_files[d])) for i, d in enumerate(days)]
-    store.spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.path}/loads")
+    listed = store.spark.createDataFrame([(f, d) for d in days for f in day_files[d]], ARCHIVE_SCHEMA)
+    accepted = month.accepted.join(listed.select("file_name"), "file_name", "left_semi")
+    _load_days(store, accepted, {d: store.history(d, before=days[0]) for d in DIMENSIONS}, days)
+    loaded = listed.join(month.accepted_files.select("file_name"), "file_name", "left_semi")
+    store.record_refused(listed.join(loaded.select("file_name"), "file_name", "left_anti").withColumn("reason", F.lit(BLANK_CELL)))
+    store.archive(loaded)
+    store.record_load(listed)
 
 
 STEPS = ["load", "merge:terminals", "merge:cards", "merge:accounts", "merge:clients", "report", "archive"]
 
 
+def load_day(store: Store, month: Month, day, files: list[str] | None = None, mode: str = "replace") -> DataFrame | None:
+    """Write one day's fact partition and staging, and record its refused files.
+
+    Returns the day's accepted files, or None when the day has no file with a loadable name.
+    """
+    named = month.discovery_on(day)
+    if files is not None:
+        named = named.where(F.col("file_name").isin(files))
+    if named.isEmpty():
+        return None
+    feed = month.feed_on(day)
+    taken = materialize(store.spark, landing.accepted_files(feed, named), "accepted_files")
+    refused = named.join(taken.select("file_name"), "file_name", "left_anti")
+    store.record_refused(refused.withColumn("reason", F.lit(BLANK_CELL)))
+    accepted = materialize(store.spark, landing.accepted_day_rows(feed, taken), "accepted")
+    if mode == "append":
+        store.append_fact(landing.fact_rows(accepted))
+    else:
+        store.write_fact_day(day, landing.fact_rows(accepted))
+    for d in DIMENSIONS:
+        store.write_staging(d, scd2.stage(accepted, schemas.DIMENSIONS[d], load_ts(day)))
+    return taken
+
+
 def daily_run(store: Store, month: Month, day, files: list[str] | None = None, mode: str = "replace", stop_after: str | None = None) -> DataFrame:
     """Load one business day, merge the four histories, then write the day's report.
 
@@ -275,27 +318,14 @@ def daily_run(store: Store, month: Month, day, files: list[str] | None = None, m
     last = store.last_loaded_day()
     if last is not None and day < last:
         raise DayRefused(f"{day} is older than the last loaded day {last}")
-    accepted = month.accepted_on(day)
-    loadable = [r[0] for r in month.discovery.where((F.col("status") == "ok") & (F.col("business_date") == F.lit(day))).select("file_name").collect()]
-    if files is not None:
-        loadable = [f for f in loadable if f in set(files)]
-        accepted = accepted.where(F.col("file_name").isin(loadable))
-    if not loadable:
-        return store.report_day(day)
-    ts = load_ts(day)
-
-    # Load: fact partition and staging.
-    fact_rows = landing.fact_rows(accepted).drop("file_name")
-    store.write_fact_day(day, fact_rows, "append" if mode == "append" else "overwrite")
-    for d in DIMENSIONS:
-        store.write_staging(d, scd2.stage(accepted, schemas.DIMENSIONS[d], ts))
-    if stop_after == "load":
+    taken = load_day(store, month, day, files, mode)
+    if taken is None or stop_after == "load":
         return store.report_day(day)
 
-    # Merge: each history against its own staging; a batch already applied changes nothing.
+    # Merge: a replaced day starts from the state before it, an appended file from the newest one.
     for d in DIMENSIONS:
-        new_hist, _ = scd2.merge_batch(store.history(d), store.staging(d), schemas.DIMENSIONS[d])
-        store.publish_history(d, new_hist, day)
+        opening = store.history(d, before=None if mode == "append" else day)
+        store.publish_history(d, scd2.merge_batch(opening, store.staging(d), schemas.DIMENSIONS[d])[0], day)
         if stop_after == f"merge:{d}":
             return store.report_day(day)
 
@@ -303,8 +333,8 @@ def daily_run(store: Store, month: Month, day, files: list[str] | None = None, m
     out = report_for(store, day)
     if stop_after == "report":
         return out
-    store.archive(loadable, day)
-    store.record_load(day, loadable)
+    store.archive(taken)
+    store.record_load(taken)
     return out
 
 
@@ -317,67 +347,47 @@ def report_for(store: Store, day) -> DataFrame:
     return store.write_report_day(day, hits)
 
 
-def append_file(store: Store, month: Month, day, file_name: str) -> DataFrame:
-    """Add a second, different file to an already loaded day and rebuild the day's report."""
-    return daily_run(store, month, day, files=[file_name], mode="append")
+def _after_day(history: DataFrame, accepted: DataFrame, spec: schemas.DimensionSpec, day) -> DataFrame:
+    """A history after one day's batch; ``step`` marks the versions that the day closed or inserted."""
+    change_set = scd2.changes(scd2.stage(accepted, spec, load_ts(day)), history, spec)
+    closes = change_set.groupBy(spec.key).agg(F.min("start_dt").alias("_closed_at"))
+    closed = is_open("end_dt") & F.col("_closed_at").isNotNull()
+    kept = history.join(closes, spec.key, "left").select(
+        *spec.columns, "start_dt", F.when(closed, F.col("_closed_at")).otherwise(F.col("end_dt")).alias("end_dt"),
+        F.when(closed, F.lit("closed")).alias("step"),
+    )
+    return kept.unionByName(change_set.select(*spec.columns, "start_dt", ntz(schemas.OPEN).alias("end_dt"), F.lit("inserted").alias("step")))
 
 
 def replay_day_by_day(store: Store, month: Month) -> DataFrame:
-    """Apply every report day to the four histories one day at a time, persisting each state.
+    """Apply every day with an accepted file to the four histories, one day after the other.
 
-    Each day's four new histories are written as complete snapshots (tagged
-    with the rows inserted and closed that day) before the next day reads
-    them.  Returns per (business_date, dimension) the rows inserted and
-    closed that day and the open and total rows after it.
+    The accepted rows are stored once, by day.  Each day reads its own rows and the state that the day before
+    left, and writes the four new states in one job, before the next day starts.  Returns, per business_date
+    and dimension, the versions inserted and closed that day and the open and total ones after it.
     """
     spark = store.spark
+    loaded, states = f"{store.path}/replay/accepted", f"{store.path}/replay/state"
+    month.accepted.hint("rebalance", "business_date").write.mode("overwrite").partitionBy("business_date").parquet(loaded)
+    fields = {name: kind for d in DIMENSIONS for name, kind in schemas.DIMENSIONS[d].types}
+    schema = ", ".join(f"`{n}` {t.simpleString()}" for n, t in fields.items()) + ", start_dt timestamp_ntz, end_dt timestamp_ntz, step string, dimension string"
     current = {d: month.history(d) for d in DIMENSIONS}
-    stats = []
-    for day in month.report_days():
-        accepted = month.accepted_on(day)
-        written = []
-        for d in DIMENSIONS:
-            spec = schemas.DIMENSIONS[d]
-            staged = scd2.stage(accepted, spec, load_ts(day))
-            change_set = scd2.changes(staged, current[d], spec)
-            closes = change_set.groupBy(spec.key).agg(F.min("start_dt").alias("_closed_at"))
-            tagged = (
-                current[d].join(closes, spec.key, "left")
-                .withColumn("_closed_now", is_open("end_dt") & F.col("_closed_at").isNotNull())
-                .withColumn("end_dt", F.when(F.col("_closed_now"), F.col("_closed_at")).otherwise(F.col("end_dt")))
-                .withColumn("_inserted", F.lit(False))
-                .select(*spec.columns, "start_dt", "end_dt", "_closed_now", "_inserted")
-                .unionByName(
-                    change_set.select(*spec.columns, "start_dt")
-                    .withColumn("end_dt", ntz(schemas.OPEN))
-                    .withColumn("_closed_now", F.lit(False))
-                    .withColumn("_inserted", F.lit(True))
-                )
-            )
-            path = f"{store.path}/replay/{d}/day={day.isoformat()}"
-            tagged.repartition(spec.key).write.mode("overwrite").parquet(path)
-            snapshot = spark.read.parquet(path)
-            current[d] = snapshot.select(*spec.columns, "start_dt", "end_dt")
-            written.append(
-                snapshot.agg(
-                    F.count_if("_inserted").alias("inserted"),
-                    F.count_if("_closed_now").alias("closed"),
-                    F.count_if(is_open("end_dt")).alias("open_after"),
-                    F.count(F.lit(1)).alias("total_after"),
-                ).withColumn("dimension", F.lit(d))
-            )
-        for row in reduce(DataFrame.unionByName, written).collect():
-            stats.append((day, row["dimension"], row["inserted"], row["closed"], row["open_after"], row["total_after"]))
+    days = sorted(r[0] for r in month.accepted_files.select("business_date").distinct().collect())
+    rows = spark.read.schema(month.accepted.schema).parquet(loaded)
+    for day in days:
+        accepted = rows.where(F.col("business_date") == F.lit(day))
+        after = [_after_day(current[d], accepted, schemas.DIMENSIONS[d], day).withColumn("dimension", F.lit(d)) for d in DIMENSIONS]
+        path = f"{states}/business_date={day.isoformat()}"
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), after).write.mode("overwrite").partitionBy("dimension").parquet(path)
+        state = spark.read.schema(schema).parquet(path)
+        current = {d: state.where(F.col("dimension") == d).select(*schemas.DIMENSIONS[d].columns, "start_dt", "end_dt") for d in DIMENSIONS}
     for d in DIMENSIONS:
-        store.publish_history(d, current[d], month.report_days()[-1] if stats else dt.date.min)
-    schema = T.StructType(
-        [
-            T.StructField("business_date", T.DateType()),
-            T.StructField("dimension", T.StringType()),
-            T.StructField("inserted", T.LongType()),
-            T.StructField("closed", T.LongType()),
-            T.StructField("open_after", T.LongType()),
-            T.StructField("total_after", T.LongType()),
-        ]
+        store.publish_history(d, current[d], days[-1] if days else dt.date.min)
+    if not days:
+        return spark.createDataFrame([], "business_date date, dimension string, inserted long, closed long, open_after long, total_after long")
+    return spark.read.schema(schema + ", business_date date").parquet(states).groupBy("business_date", "dimension").agg(
+        F.count_if(F.col("step") == "inserted").alias("inserted"),
+        F.count_if(F.col("step") == "closed").alias("closed"),
+        F.count_if(is_open("end_dt")).alias("open_after"),
+        F.count(F.lit(1)).alias("total_after"),
     )
-    return spark.createDataFrame(stats, schema)

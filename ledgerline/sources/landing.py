@@ -8,6 +8,9 @@ date, amount or expiry among its day rows is rejected whole.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +39,17 @@ def discover(landed: DataFrame) -> DataFrame:
     )
 
 
+def _typed_rows(feed: DataFrame, files: DataFrame) -> DataFrame:
+    cols = [blank_to_empty(c).alias(c) if c in schemas.TEXT_COLUMNS else F.col(c) for c in schemas.FEED_COLUMNS]
+    return feed.join(files, "file_name").select(*cols, *files.columns)
+
+
 def typed_feed(feed: DataFrame, discovery: DataFrame, statuses=("ok",)) -> DataFrame:
     """Feed rows of files with one of ``statuses``, in the fixed schema, with blank text as ''.
 
     Text is otherwise kept exactly.  business_date is the file's date.
     """
-    files = discovery.where(F.col("status").isin(list(statuses))).select("file_name", "business_date", "status")
-    cols = [blank_to_empty(c).alias(c) if c in schemas.TEXT_COLUMNS else F.col(c) for c in schemas.FEED_COLUMNS]
-    return feed.join(files, "file_name").select(*cols, "file_name", "business_date", "status")
+    return _typed_rows(feed, discovery.where(F.col("status").isin(list(statuses))).select("file_name", "business_date", "status"))
 
 
 def on_business_day(rows: DataFrame) -> DataFrame:
@@ -51,23 +57,26 @@ def on_business_day(rows: DataFrame) -> DataFrame:
     return rows.where(F.to_date("date") == F.col("business_date"))
 
 
-def file_verdicts(day_rows: DataFrame) -> DataFrame:
-    """Per file with day rows: whether a blank in a blocking column rejects it."""
-    blocking = F.lit(False)
-    for c in schemas.BLOCKING_COLUMNS:
-        blocking = blocking | F.col(c).isNull()
-    return day_rows.groupBy("file_name").agg(F.max(blocking).alias("rejected"))
+def refused_files(feed: DataFrame, discovery: DataFrame) -> DataFrame:
+    """Names of loadable files with a blank in a blocking column of one of their day rows.
 
+    The test for blanks reaches the scan, so that only the few rows that have one are joined.
+    """
+    blank = reduce(or_, [F.col(c).isNull() for c in schemas.BLOCKING_COLUMNS])
+    rows = feed.where(blank).select("file_name", "date")
+    files = discovery.where(F.col("status") == "ok").select("file_name", "business_date")
+    return on_business_day(rows.join(files, "file_name")).select("file_name").distinct()
 
-def accepted_day_rows(typed: DataFrame) -> DataFrame:
-    """Day rows of every loadable file that is not rejected.
 
-    The rejection test is an aggregate per file; it is joined back on the file
-    name, which is small and spreads the rows by file.
-    """
-    day = on_business_day(typed.where(F.col("status") == "ok"))
-    rejected = file_verdicts(day).where(F.col("rejected")).select("file_name")
-    return day.join(rejected, "file_name", "left_anti")
+def accepted_files(feed: DataFrame, discovery: DataFrame) -> DataFrame:
+    """Loadable files that are not refused, with their business date."""
+    files = discovery.where(F.col("status") == "ok").select("file_name", "business_date")
+    return files.join(refused_files(feed, discovery), "file_name", "left_anti")
+
+
+def accepted_day_rows(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Day rows of the accepted ``files``, in the fixed schema."""
+    return on_business_day(_typed_rows(feed, files))
 
 
 def fact_rows(accepted: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Each micro-batch lists newly seen files.  Loadable workbooks not seen before
 (by name and checksum) join the pending set.  A pending day is released once
 the newest sighting is ``hold`` past the day's end, so files that land a few
-days late still join their day; released days run in date order through the
-daily pipeline, which archives their files last.  A file whose day is older
-than the last loaded day when it is released is set aside and recorded.  When
+days late still join their day without extra work; released days run in date
+order through the daily pipeline, which archives their files last.  A file that
+comes after its day was loaded is recorded as set aside, and all days since the
+newest snapshot before its day are loaded again with it, in order.  When
 the input is exhausted, ``flush`` releases every pending day.
 
 Progress lives in the stream checkpoint and in the warehouse logs (pending,
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.plans.month import Month
-from ledgerline.plans.warehouse import Store, advance, daily_run
+from ledgerline.plans.warehouse import Store, advance
 from ledgerline.sources import landing
 
 PENDING_SCHEMA = T.StructType(
@@ -71,10 +72,8 @@ class LandingDriver:
 
     def release(self, until: dt.datetime | None = None) -> None:
         """Run every pending, not yet archived day whose end is before ``until`` (all when None)."""
-        archived = self.store.archived().select("file_name")
-        waiting = self.pending().join(archived, "file_name", "left_anti")
-        set_aside = self._read("set_aside", PENDING_SCHEMA).select("file_name")
-        waiting = waiting.join(set_aside, "file_name", "left_anti")
+        done = self.store.archived().select("file_name").unionByName(self.store.refused().select("file_name"))
+        waiting = self.pending().join(done, "file_name", "left_anti")
         rows = waiting.select("file_name", "checksum", "business_date", "landed_ts").collect()
         days = sorted({r.business_date for r in rows})
         due = []
@@ -85,18 +84,21 @@ class LandingDriver:
             due.append(day)
         if not due:
             return
+        files = {day: {r.file_name for r in rows if r.business_date == day} for day in due}
         last = self.store.last_loaded_day()
-        later = {}
-        for day in due:
-            files = sorted({r.file_name for r in rows if r.business_date == day})
-            if last is not None and day < last:
-                aside = [(r.file_name, r.checksum, r.business_date, r.landed_ts) for r in rows if r.business_date == day]
-                self.spark.createDataFrame(aside, PENDING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.store.path}/set_aside")
-            elif last is not None and day == last:
-                daily_run(self.store, self.month, day, files=files, mode="append")
-            else:
-                later[day] = files
-        advance(self.store, self.month, later)
+        if last is not None and due[0] <= last:
+            self._set_aside([r for r in rows if r.business_date <= last])
+            snapshot = self.store.snapshot_before("terminals", due[0])
+            again = self.store.archived().where(F.col("business_date") > F.lit(snapshot[1]))
+            for r in again.collect():
+                files.setdefault(r.business_date, set()).add(r.file_name)
+        advance(self.store, self.month, {day: sorted(names) for day, names in files.items()})
+
+    def _set_aside(self, late: list) -> None:
+        """Record files that came after their day was loaded."""
+        rows = self.spark.createDataFrame([tuple(r) for r in late], PENDING_SCHEMA)
+        rows = rows.join(self._read("set_aside", PENDING_SCHEMA), ["file_name", "checksum"], "left_anti")
+        rows.select(*PENDING_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(f"{self.store.path}/set_aside")
 
     def flush(self) -> None:
         self.release(until=None)
