@@ -1,12 +1,13 @@
-"""Licence notices in texts, found by an exact set-similarity join of lines with licence templates.
+"""Licence notices in texts, found by an exact set-similarity join of text blocks with licence templates.
 
-A line matches a template when it has at least ``share`` of the template's distinct words. The templates' words
-are ordered by how often the whole corpus uses them, rarest first. Three filters, none of which can lose a
-match, leave few lines to compare:
+A block matches a template when it has at least ``share`` of the template's distinct words. Blocks are all lines,
+and all runs of words up to ``1 / share`` times as long as the template, wherever lines break in them: notices are
+mostly wrapped. The templates' words are ordered by how often the whole corpus uses them, rarest first. Three
+filters, none of which can lose a match, leave few blocks to compare:
 
-- prefix: a matching line has one of the template's rarest words, so many that the rest alone is too few;
-- length: a matching line has at least as many distinct words as have to match;
-- position: the words ordered after the first one in common must still be enough.
+- prefix: a matching block has one of the template's rarest words, so many that the rest alone is too few;
+- length: a matching block has at least as many of the template's words as have to match;
+- position: from each place in a block on, the template's words that still follow must be enough.
 
 Short phrases that name a licence are looked for as well, wherever their words follow each other.
 """
@@ -14,6 +15,7 @@ Short phrases that name a licence are looked for as well, wherever their words f
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -78,9 +80,49 @@ def _phrases(words, phrases: dict[str, str]) -> list[tuple[int, int, str]]:
     return hits
 
 
+def _notices(hashes: np.ndarray, lines: np.ndarray, near: np.ndarray, own: np.ndarray, needed: int, longest: int) -> list[tuple[int, int]]:
+    """(first word, number of words in common) of each notice of one template in one text.
+
+    ``lines`` has the line of each word, ``near`` the places of the template's rarest words, and ``own`` its sorted
+    words. Of blocks that overlap, the one with most in common counts, then the shortest, then the first. A run over
+    several lines that match by themselves is none, so each of those keeps its notice.
+    """
+    at = np.flatnonzero(np.isin(hashes, own))
+    kind = np.searchsorted(own, hashes[at]).tolist()
+    blocks, matching = [], []
+    seen_in = np.unique(lines[near])
+    begin, end = (np.searchsorted(lines[at], seen_in, side=side) for side in ("left", "right"))
+    for k in np.flatnonzero(end - begin >= needed).tolist():
+        common = len(set(kind[begin[k] : end[k]]))
+        if common >= needed:
+            matching.append(int(seen_in[k]))
+            blocks.append((-common, int(at[end[k] - 1] - at[begin[k]]) + 1, int(at[begin[k]])))
+    reach = np.searchsorted(at, at + longest)
+    following = np.append(near, len(hashes) + longest)[np.searchsorted(near, at)]
+    for a in np.flatnonzero((following < at + longest) & (reach - np.arange(len(at)) >= needed)).tolist():
+        seen: set[int] = set()
+        for b in range(a, int(reach[a])):
+            if len(seen) + reach[a] - b < needed:
+                break
+            if kind[b] in seen:
+                continue
+            seen.add(kind[b])
+            if len(seen) >= needed and bisect_right(matching, lines[at[b]]) - bisect_left(matching, lines[at[a]]) < 2:
+                blocks.append((-len(seen), int(at[b] - at[a]) + 1, int(at[a])))
+    taken = np.zeros(len(hashes) if blocks else 0, bool)
+    out = []
+    for common, size, first in sorted(blocks):
+        if not taken[first : first + size].any():
+            taken[first : first + size] = True
+            out.append((first, -common))
+    return sorted(out)
+
+
 def _scan(batches: Iterator[pa.RecordBatch], frequency: dict[int, int], templates, phrases: dict[str, str], share: float) -> Iterator[pa.RecordBatch]:
     ordered = [(label, sorted({int(h) for h in phrase_hashes(text)}, key=lambda h: (frequency.get(h, 0), h))) for label, text in templates]
     needed = [math.ceil(share * len(words) - 1e-9) for _, words in ordered]
+    longest = [int(len(phrase_hashes(text)) / share + 1e-9) for _, text in templates]
+    sets = [np.array(sorted(words), np.uint64) for _, words in ordered]
     prefixes: dict[int, list[int]] = {}
     for number, (_, words) in enumerate(ordered):
         for word in words[: len(words) - needed[number] + 1]:
@@ -97,24 +139,19 @@ def _scan(batches: Iterator[pa.RecordBatch], frequency: dict[int, int], template
                 one["last"] = max(one["last"] or 0, place)
                 one["labels"].add(label)
             notices: list[list[dict]] = [[] for _ in range(part.num_rows)]
-            breaks = np.union1d(np.flatnonzero(data == 10), at)
+            lines = np.cumsum(data == 10)[words.starts]
             place = np.minimum(np.searchsorted(rare, words.hashes), len(rare) - 1)
-            lines: dict[int, set[int]] = {}
-            for i in np.flatnonzero(rare[place] == words.hashes):
-                lines.setdefault(int(np.searchsorted(breaks, words.starts[i], side="right")), set()).update(prefixes[int(words.hashes[i])])
-            for line, numbers in lines.items():
-                begin, end = breaks[line - 1], breaks[line] if line < len(breaks) else len(data)
-                a, b = np.searchsorted(words.starts, [begin, end])
-                block = {int(h) for h in words.hashes[a:b]}
-                doc = int(np.searchsorted(at, words.starts[a], side="right")) - 1
-                for number in sorted(numbers):
-                    label, own = ordered[number]
-                    if len(block) < needed[number] or len(own) - next(k for k, w in enumerate(own) if w in block) < needed[number]:
-                        continue
-                    common = sum(w in block for w in own)
-                    if common >= needed[number]:
-                        line_in_text = int(np.count_nonzero(data[at[doc] : words.starts[a]] == 10))
-                        notices[doc].append({"label": label, "line": line_in_text, "share": common / len(own)})
+            near: dict[tuple[int, int], list[int]] = {}
+            hits = np.flatnonzero(rare[place] == words.hashes)
+            for i, doc in zip(hits.tolist(), (np.searchsorted(words.first, hits, side="right") - 1).tolist()):
+                for number in prefixes[int(words.hashes[i])]:
+                    near.setdefault((doc, number), []).append(i - int(words.first[doc]))
+            for (doc, number), places in sorted(near.items()):
+                a, b = words.first[doc], words.first[doc + 1]
+                label, own = ordered[number]
+                for first, common in _notices(words.hashes[a:b], lines[a:b], np.array(places), sets[number], needed[number], longest[number]):
+                    line = int(np.count_nonzero(data[at[doc] : words.starts[a + first]] == 10))
+                    notices[doc].append({"label": label, "line": line, "share": common / len(own)})
             for one in found:
                 one["labels"] = sorted(one["labels"])
             keep = [c for c in part.schema.names if c != "text"]
@@ -129,7 +166,7 @@ def find_licences(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
 
     Words are runs of letters and digits, with A-Z as a-z; all of Unicode beyond ASCII counts as letters. Returns
     the ``keep`` columns, ``n_words``, ``phrases`` (how many, the first and last word where one begins, their
-    labels) and ``notices`` (label, line from 0 and share of the template's words). A null text has none.
+    labels) and ``notices`` (label, line from 0 where it begins, and share of the template's words). A null text has none.
     """
     scan = partial(_scan, frequency=word_frequencies(docs, text, templates), templates=templates, phrases=phrases, share=share)
     schema = ", ".join([*(f"`{c}` {t}" for c, t in docs.select(*keep).dtypes), FOUND])

@@ -1,4 +1,4 @@
-"""Licence notices against a comparison of every line with every template."""
+"""Licence notices against a comparison of every line and every run of words with every template."""
 
 import random
 import re
@@ -13,13 +13,28 @@ def words_of(text):
 def by_hand(text):
     words = words_of(text)
     places = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+    lines = [words_of(line) for line in (text or "").split("\n")]
+    line_of = [n for n, line in enumerate(lines) for _ in line]
     notices = []
-    for n, line in enumerate((text or "").split("\n")):
-        for label, template in TEMPLATES:
-            own = set(words_of(template))
-            share = len(own & set(words_of(line))) / len(own)
-            if share >= SHARE:
-                notices.append((label, n, share))
+    for label, template in TEMPLATES:
+        own = set(words_of(template))
+        if len(own & set(words)) / len(own) < SHARE:
+            continue
+        whole = {n for n, line in enumerate(lines) if len(own & set(line)) / len(own) >= SHARE}
+        runs = [[i for i, n in enumerate(line_of) if n == w and words[i] in own] for w in whole]
+        blocks = [(run[0], run[-1] + 1) for run in runs]
+        longest = int(len(words_of(template)) / SHARE + 1e-9)
+        for i in range(len(words)):
+            for j in range(i + 1, min(len(words), i + longest) + 1):
+                if len(whole & set(line_of[i:j])) < 2:
+                    blocks.append((i, j))
+        rated = sorted((-len(own & set(words[i:j])) / len(own), j - i, i) for i, j in blocks)
+        taken = set()
+        for share, size, i in rated:
+            if -share >= SHARE and not taken & set(range(i, i + size)):
+                taken |= set(range(i, i + size))
+                notices.append((label, line_of[i], -share))
+        assert sum(x[0] == label for x in notices) >= len(whole)
     at = [i for i, _ in places]
     return len(words), (len(at), min(at, default=None), max(at, default=None), sorted({x for _, x in places})), sorted(notices)
 
@@ -34,6 +49,7 @@ def test_equals_every_line_with_every_template(spark):
             words = [w for w in words if pick.random() > 0.12] + pick.choices(["the", "of", "cat", "license"], k=pick.randrange(4))
             lines.append(" ".join(pick.sample(words, len(words)) if pick.random() < 0.3 else words))
         texts.append("\n".join(lines))
+        texts.append("".join(x if x != " " or pick.random() > 0.15 else "\n" for x in texts[-1]))  # wrapped anywhere
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     hits = 0
     for row in find_licences(docs, keep=("doc_id",)).collect():
@@ -44,6 +60,17 @@ def test_equals_every_line_with_every_template(spark):
     assert hits > 100
 
 
+def test_wrapped_notices(spark):
+    wrapped = {
+        "mit": "// Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n *\n * are met:",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by",
+    }
+    docs = spark.createDataFrame([(label, f"A file.\n\n{text}\nmore text") for label, text in wrapped.items()], "doc_id string, text string")
+    for row in find_licences(docs).collect():
+        assert [tuple(n) for n in row.notices if n.label == row.doc_id] == [(row.doc_id, 2, 1.0)]
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, phrases int, n_words string"
     assert find_licences(spark.createDataFrame([], schema)).count() == 0
