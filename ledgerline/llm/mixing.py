@@ -37,6 +37,8 @@ class DomainModel:
     scale: np.ndarray
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(features), 0))
         x = np.clip((features - self.center) / self.scale, -8, 8)
         z = np.concatenate([x, np.ones((len(x), 1))], axis=1) @ self.weights
         e = np.exp(z - z.max(axis=1, keepdims=True))
@@ -67,13 +69,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str = "text", domain: str = "domain", per_domain: int = 3000) -> DomainModel:
-    """Train on up to ``per_domain`` labelled texts of each domain; the classes weigh as much as their labels are many."""
+    """Train on up to ``per_domain`` labelled texts of each domain; the classes weigh as much as their labels are many.
+
+    Only labels of rows in ``docs`` count. Where there are none, the model has no domains.
+    """
     spark = docs.sparkSession
     known = labels.where(F.col(domain).isNotNull() & F.col(ident).isNotNull()).select(F.col(ident).cast("long").alias("id"), F.col(domain).alias("domain"))
+    known = materialize(spark, known.join(docs.select(F.col(ident).cast("long").alias("id")), "id", "left_semi"), "mixing_labels")
     sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
     rows = [tuple(r) for d in sorted(sizes) for r in known.where(F.col("domain") == d).orderBy(F.xxhash64("id"), "id").limit(per_domain).collect()]
     if not rows:
-        raise ValueError("no labelled row names a domain")
+        return DomainModel([], np.zeros((0, 0)), np.zeros(0), np.ones(0))
     sample = spark.createDataFrame(rows, "id long, domain string")  # of bounded size, so it may be broadcast
     texts = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id").select("domain", "text")
     found = texts.mapInArrow(_features, "domain string, x array<double>").orderBy("domain", "x").collect()
@@ -132,7 +138,8 @@ def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float
 
     ``weights`` are the target shares of the domains; those not named get none. The targets add up to ``growth``
     times the tokens of the table. Steps go on until the expected tokens change by less than a thousandth. A text without
-    words has no tokens, and its rate changes nothing. An empty table gives an empty result.
+    words has no tokens, and its rate changes nothing. An empty table gives an empty result. Under a model
+    without domains every rate is one.
     """
     spark, k = docs.sparkSession, len(model.domains)
     rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_rows")
@@ -172,7 +179,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = tables.read(spark, root, "documents").select("doc_id", "text")
     model = fit_domains(docs, labelled_domains(tables.read(spark, root, "labels")))
     rated = document_rates(docs, model, TARGETS)
-    shares = F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("shares"))
+    shares = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), F.col("shares"))
     return rated.select("doc_id", "tokens", shares.alias("domains"), "rate")
 
 
@@ -180,7 +187,7 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = TARGETS,
     """Thin out the domains that are above their weight; a document is taken once or not at all.
 
     The targets are a little above what there is, so documents of a domain that is short keep the full rate. Which
-    others stay is drawn from a hash of text and id, the same in every run.
+    others stay is drawn from a hash of text and id, the same in every run. Without labelled documents all stay.
     """
     rated = document_rates(docs, fit_domains(docs, labels), weights, largest=1.0, growth=growth)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000

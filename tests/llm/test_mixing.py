@@ -36,6 +36,15 @@ def test_mix_keeps_what_is_short(spark):
     assert counts["prose"] == docs.where("domain = 'prose'").count() and 0 < counts["table"] < 100
 
 
+def test_only_labels_of_present_rows_count(spark):
+    docs = made_up(spark).drop("rate")
+    gone = spark.range(1000, 9000).selectExpr("id AS doc_id", "'table' AS domain")
+    labels = docs.select("doc_id", "domain")
+    own, more = fit_domains(docs, labels), fit_domains(docs, labels.union(gone))
+    assert own.domains == more.domains and np.allclose(own.weights, more.weights)
+    assert mix(docs, gone).count() == 600 and mix(docs.limit(0), labels).count() == 0
+
+
 def test_odd_tables(spark):
     docs = made_up(spark)
     model = fit_domains(docs, docs.select("doc_id", "domain"))

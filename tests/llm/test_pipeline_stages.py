@@ -29,4 +29,4 @@ def test_stages(spark, tmp_path):
     assert len(ids) == len(set(ids)) and set(range(120)) <= set(ids) and None in ids and not {200, 201, 202, 203} & set(ids)
     assert all(r.restored and r.n_ids == len(r.ids) for r in out)
     empty = docs.limit(0)
-    assert all(stage(spark, empty, str(tmp_path)).count() == 0 for name, stage in corpus_pipeline.STAGES if name != "mixing")
+    assert all(stage(spark, empty, str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
