@@ -38,9 +38,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, the document with the smallest id; documents without an id stay.
+
+    Rows are compared and dropped by a key of their own, as one id may stand on several texts.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = materialize(spark, docs.withColumn("_row", key), "corpus_rows")
+    groups = near_duplicates(rows, ident="_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    groups = materialize(spark, groups, "corpus_groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    dropped = groups.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,9 +8,15 @@ import pytest
 
 import corpus_pipeline
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary file")
+def test_near_copies_of_one_id_on_two_texts(spark, tmp_path):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b"))
+    rows = [(9, one + " changed"), (5, one), (9, two), (None, one + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in left} == {(5, one), (9, two), (None, one + " end")} and len(left) == 3
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary file")
 def test_stages(spark, tmp_path):
     pick = random.Random(5)
     words = {"en": ["the", "house", "thing", "was", "with"], "fr": ["été", "où", "être", "la", "que"]}
