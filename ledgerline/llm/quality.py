@@ -36,7 +36,7 @@ class Rule:
 
 
 RULES = (
-    Rule("n_words", least=10, most=1_000_000),
+    Rule("n_words", least=10),
     Rule("mean_word_length", least=2, most=15),
     Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.03),

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerline.llm.quality import RULES, Rule, judge
+from ledgerline.llm.quality import RULES, Rule, failures, judge
 
 
 def by_hand(text):
@@ -33,3 +33,9 @@ def test_rules(spark):
     assert judged[1].passed and "stop_word_share" in judged[2].failed_by and "symbols_per_word" in judged[3].failed_by and not judged[4].passed
     assert judge(spark.createDataFrame(rows[:1], "doc_id int, text string, n_words int"), rules=(Rule("n_words", most=3), *RULES)).first().failed_by == ["n_words"]
     assert judge(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_long_texts_are_judged_by_their_shares(spark):
+    shares = {"mean_word_length": 5.0, "symbols_per_word": 0.0, "stop_word_share": 0.3, "duplicate_line_share": 0.0, "repeated_word_share": 0.0}
+    measures = spark.createDataFrame([(5_000_000, *shares.values())], ["n_words", *shares])
+    assert measures.select(failures()).first()[0] == []
