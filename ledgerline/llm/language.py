@@ -131,9 +131,9 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
 
 
 def fit_language(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, windows: int = 3) -> LanguageModel | None:
-    """Train on a fixed sample: of each language about ``per_language`` texts, with ``windows`` windows of each.
+    """Train on a fixed sample: of each language about ``per_language`` different texts, with ``windows`` windows of each.
 
-    Rows without text or label are passed over; without any labelled row there is no model.
+    Copies of a text count once. Rows without letters or label are passed over; without any other there is no model.
     """
     size = F.length(text)
     
@@ -141,14 +141,14 @@ def fit_language(docs: DataFrame, text: str = "text", lang: str = "lang", per_la
         return 1 + F.pmod(F.xxhash64(F.col(text), i), F.greatest(size - WINDOW, F.lit(1)))
 
     cuts = F.transform(F.sequence(F.lit(1), F.lit(windows)), lambda i: F.substr(F.col(text), start(i).cast("int"), F.lit(WINDOW)))
-    known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
+    known = docs.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
+    sizes = {r[0]: max(r[1], 1) for r in known.groupBy(lang).agg(F.approx_count_distinct(F.xxhash64(text))).collect()}
     if not sizes:
         return None
     # A text is drawn by its hash, so no language has to be sorted or brought together.
     chance = F.element_at(F.create_map(*[F.lit(x) for g, n in sizes.items() for x in (g, per_language / n)]), F.col(lang))
-    drawn = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < chance * (1 << 20)).where(F.col(text).rlike(r"\p{L}"))
-    samples = [(cut, row.lang) for row in drawn.select(F.col(lang).alias("lang"), cuts.alias("cuts")).orderBy("lang", "cuts").collect() for cut in row.cuts]
+    drawn = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 40)) < chance * (1 << 40))
+    samples = [(cut, row.lang) for row in drawn.select(F.col(lang).alias("lang"), cuts.alias("cuts")).distinct().orderBy("lang", "cuts").collect() for cut in row.cuts]
     return train(samples) if samples else None
 
 

@@ -29,6 +29,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {found[i].lang_pred for i in (900, 901, 902)} == {"und"} and found[None].lang_pred in PARTS
 
 
+def test_language_of_few_texts_with_many_copies(spark):
+    pick = random.Random(6)
+    rows = [(made_up_text("en", pick, 40), "en") for _ in range(300)]
+    rows += [(text, "de") for text in [made_up_text("de", pick, 40) for _ in range(3)] for _ in range(4000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_language(docs, per_language=10)
+    assert model.languages == ["de", "en"]
+    new = spark.createDataFrame([(i, made_up_text("de", pick, 200)) for i in range(20)], "doc_id long, text string")
+    assert sum(r.lang_pred == "de" for r in predict_language(new, model).collect()) >= 18
+
+
 def test_without_labels_all_is_unknown(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert fit_language(docs) is None
