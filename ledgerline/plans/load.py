@@ -174,7 +174,10 @@ def daily_load_rows(m: Month, day) -> DataFrame:
 def rejected_files(m: Month) -> DataFrame:
     """Loadable files refused for blank blocking cells, and names that can never load."""
     refused = landing.refused_files(m.feed, m.discovery).withColumn("reason", F.lit(BLANK_CELL))
-    unloadable = m.discovery.where(F.col("status") != "ok").select("file_name", F.concat(F.lit("name_"), F.col("status")).alias("reason"))
+    named = F.col("status").isin("lock", "no_date")
+    unloadable = m.discovery.where(F.col("status") != "ok").select(
+        "file_name", F.when(named, F.concat(F.lit("name_"), F.col("status"))).otherwise(F.col("status")).alias("reason")
+    )
     return refused.unionByName(unloadable)
 
 

@@ -65,6 +65,10 @@ class Month:
         self.root = root
         self.last_day = as_date(last_day) if last_day is not None else None
 
+    def through(self, day) -> Month:
+        """The month as it was known after ``day``: files of later days are left out."""
+        return type(self)(self.spark, self.root, last_day=day)
+
     # -- inputs ------------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:

@@ -234,7 +234,7 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
         for d in DIMENSIONS:
             store.publish_history(d, month.history(d), dt.date.min)
         return days
-    m = Month(month.spark, month.root, last_day=days[-1])
+    m = month.through(days[-1])
     _load_days(store, m.accepted, {d: month.history(d) for d in DIMENSIONS}, days)
     store.record_refused(rejected_files(m))
     store.archive(m.accepted_files)

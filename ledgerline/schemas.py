@@ -53,6 +53,15 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
+LANDED_WORKBOOKS_SCHEMA = T.StructType(
+    [
+        T.StructField("workbook_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_ts", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 DISPUTES_SCHEMA = T.StructType(
     [
         T.StructField("dispute_id", T.LongType()),

@@ -27,6 +27,11 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, table_path(root, "landed_files"), schemas.LANDED_SCHEMA)
 
 
+def read_workbook_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook files as they landed, with their bytes."""
+    return read_parquet(spark, table_path(root, "landed_workbooks"), schemas.LANDED_WORKBOOKS_SCHEMA)
+
+
 def read_history(spark: SparkSession, root: str, dimension: str) -> DataFrame:
     spec = schemas.DIMENSIONS[dimension]
     return read_parquet(spark, table_path(root, schemas.HISTORY_TABLES[dimension]), spec.history_schema())

@@ -1,187 +1,142 @@
-"""Decoding landed ``.xlsx`` workbooks into typed feed rows, one task per file.
+"""Rows of ``.xlsx`` workbooks in a fixed schema.
 
-A workbook is a zip of XML parts.  The first sheet's first row is the header;
-columns are matched by header name, so their order is free and extra columns
-are ignored.  Cell values are typed from the target schema: shared, inline
-and formula strings; numbers (ids without a trailing ``.0``); serial dates
-and times in the 1900 or 1904 date system, rounded to the millisecond; and
-ISO text for dates and times.  Blank or missing cells are null.
+A workbook is a zip of XML parts. Python only unzips it; Spark's XML function reads the parts, and column expressions
+do the rest. The data is on the first sheet, whose first row names the columns in any order. Text is stored in the cell
+or in a table shared by the file. Dates and times are day numbers, counted from 1900 or from 1904.
 
-The decoder runs inside ``mapInArrow`` over the ``binaryFile`` source, so
-the work is spread by file and rows leave each task as Arrow batches.
+A file is one task's work, as it can't be split; the rows of different files are read side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import io
+import zipfile
+import zlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
+from ledgerline.functions import ntz
+
+#: Why the rows of a workbook could not be read.
+UNREADABLE = "unreadable"
+MISSING_COLUMN = "missing_column"
+
+XML = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
+BOOK = "workbookPr struct<_date1904:string>, sheets struct<sheet:array<struct<_id:string>>>"
+LINKS = "Relationship array<struct<_Id:string, _Type:string, _Target:string>>"
+TEXT = "t:string, r:array<struct<t:string>>"
+STRINGS = f"si array<struct<{TEXT}>>"
+SHEET = f"sheetData struct<row:array<struct<c:array<struct<_r:string, _t:string, v:string, is:struct<{TEXT}>>>>>>"
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def xml_parts(contents):
+    """The XML parts of each zip by their names; null where it can't be opened."""
+    def parts(content):
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as book:
+                return {n: book.read(n).decode("utf-8-sig") for n in book.namelist() if n.endswith((".xml", ".rels"))}
+        except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, RuntimeError, NotImplementedError, TypeError):
+            return None
+
+    return contents.map(parts)
+
+
+def _text(node: Column) -> Column:
+    """Text that stands whole or in runs of different looks."""
+    return F.coalesce(node["t"], F.array_join(F.transform(node["r"], lambda r: r["t"]), ""), F.lit(""))
+
+
+def _part_name(target: Column) -> Column:
+    return F.when(target.startswith("/"), F.substr(target, F.lit(2))).otherwise(F.concat(F.lit("xl/"), target))
+
+
+def _cell(c: Column, strings: Column) -> Column:
+    """A cell as its column letters and its content, which is a number, a date in words, or text."""
+    kind = F.coalesce(c["_t"], F.lit("n"))
+    shared = F.get(strings, F.when(kind == "s", c["v"]).try_cast("int"))
+    text = F.when(kind == "s", shared).when(kind == "inlineStr", _text(c["is"])).when(~kind.isin("n", "d"), c["v"])
+    return F.struct(
+        F.regexp_extract(c["_r"], "^[A-Z]+", 0).alias("at"),
+        text.alias("text"),
+        F.when(kind == "n", c["v"]).alias("number"),
+        F.when(kind == "d", c["v"]).alias("iso"),
+    )
+
+
+def _plain(number: Column) -> Column:
+    """A number as digits, without exponent or trailing zeros."""
+    exact = number.try_cast("decimal(38,10)")
+    return F.when(exact == 0, "0").otherwise(F.coalesce(F.regexp_replace(exact.cast("string"), r"\.?0+$", ""), number))
+
+
+def _moment(cell: Column) -> Column:
+    """A day number as a time, rounded to the millisecond. The 1900 system counts a 29 February that never was."""
+    day = cell["number"].try_cast("double")
+    start = F.when(F.col("from_1904"), ntz("1904-01-01")).when(day < 60, ntz("1899-12-31")).otherwise(ntz("1899-12-30"))
+    # 2,958,466 days after 1900 begins the year 10000.
+    counted = F.when(day.between(0, 2958465.99999999), F.timestamp_add("MILLISECOND", F.round(day * 86400000).cast("bigint"), start))
+    return F.coalesce(counted, cell["iso"].try_cast("timestamp_ntz"))
+
+
+def _value(cell: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return F.coalesce(cell["text"], _plain(cell["number"]), cell["iso"])
+    if isinstance(kind, T.DecimalType):
+        return F.round(cell["number"].try_cast("decimal(38,10)"), kind.scale).try_cast(kind)
+    if isinstance(kind, (T.DateType, T.TimestampNTZType)):
+        return _moment(cell).cast(kind)
+    raise TypeError(f"no workbook cell is a {kind.simpleString()}")
+
+
+def read_workbooks(files: DataFrame, schema: T.StructType = schemas.FEED_SCHEMA) -> DataFrame:
+    """The rows of workbooks given as ``file_name`` and ``content``.
 
-WORKBOOK_ROW_SCHEMA = T.StructType(schemas.FEED_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
-
-
-def _make_decoder(fields: list[tuple[str, str]], batch_rows: int = 8192):
-    """Build the per-partition decoder; ``fields`` are (name, kind) with kind in text/ts/date/dec."""
-
-    def decode(batches):
-        import datetime as dtm
-        import io
-        import posixpath
-        import re
-        import xml.etree.ElementTree as ET
-        import zipfile
-        from decimal import Decimal
-
-        import pyarrow as pa
-
-        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-        rel_ns = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-        pkg_ns = "http://schemas.openxmlformats.org/package/2006/relationships"
-        col_re = re.compile(r"([A-Z]+)")
-        types = {
-            "text": pa.string(),
-            "ts": pa.timestamp("us"),
-            "date": pa.date32(),
-            "dec": pa.decimal128(18, 2),
-        }
-        arrow_schema = pa.schema([(n, types[k]) for n, k in fields] + [("file_name", pa.string())])
-        cent = Decimal("0.01")
-
-        def col_index(ref):
-            letters = col_re.match(ref).group(1)
-            n = 0
-            for ch in letters:
-                n = n * 26 + ord(ch) - 64
-            return n - 1
-
-        def text_of(node):
-            return "".join(t.text or "" for t in node.iter(f"{{{ns['m']}}}t"))
-
-        def first_sheet(z):
-            wb = ET.fromstring(z.read("xl/workbook.xml"))
-            pr = wb.find("m:workbookPr", ns)
-            base = dtm.datetime(1904, 1, 1) if pr is not None and pr.get("date1904") in ("1", "true") else dtm.datetime(1899, 12, 30)
-            sheet = wb.find("m:sheets/m:sheet", ns)
-            rid = sheet.get(f"{{{rel_ns}}}id")
-            target = "worksheets/sheet1.xml"
-            if "xl/_rels/workbook.xml.rels" in z.namelist():
-                for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{{{pkg_ns}}}Relationship"):
-                    if rel.get("Id") == rid:
-                        target = rel.get("Target")
-            path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-            return path, base
-
-        def shared_strings(z):
-            if "xl/sharedStrings.xml" not in z.namelist():
-                return []
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            return [text_of(si) for si in root.findall("m:si", ns)]
-
-        def cells(row, strings):
-            out = {}
-            for c in row.findall("m:c", ns):
-                t = c.get("t", "n")
-                if t == "inlineStr":
-                    node = c.find("m:is", ns)
-                    out[col_index(c.get("r"))] = ("s", text_of(node) if node is not None else "")
-                    continue
-                v = c.find("m:v", ns)
-                if v is None or v.text is None:
-                    continue
-                if t == "s":
-                    out[col_index(c.get("r"))] = ("s", strings[int(v.text)])
-                elif t in ("str", "e"):
-                    out[col_index(c.get("r"))] = ("s", v.text)
-                elif t == "b":
-                    out[col_index(c.get("r"))] = ("n", v.text)
-                else:
-                    out[col_index(c.get("r"))] = ("n", v.text)
-            return out
-
-        def serial_to_ts(x, base):
-            ms = round(float(x) * 86400000)
-            return base + dtm.timedelta(milliseconds=ms)
-
-        def convert(kind, cell, base):
-            if cell is None:
-                return None
-            tag, raw = cell
-            if kind == "text":
-                if tag == "n":
-                    num = Decimal(raw)
-                    return str(int(num)) if num == num.to_integral_value() else format(num.normalize(), "f")
-                return raw
-            if raw == "":
-                return None
-            if kind == "dec":
-                return Decimal(raw).quantize(cent)
-            if kind == "ts":
-                return serial_to_ts(raw, base) if tag == "n" else dtm.datetime.fromisoformat(raw)
-            if kind == "date":
-                return serial_to_ts(raw, base).date() if tag == "n" else dtm.date.fromisoformat(raw[:10])
-            raise ValueError(kind)
-
-        def rows_of(content, name):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                sheet_path, base = first_sheet(z)
-                strings = shared_strings(z)
-                data = ET.fromstring(z.read(sheet_path)).find("m:sheetData", ns)
-            header = None
-            for row in data.findall("m:row", ns):
-                values = cells(row, strings)
-                if header is None:
-                    header = {v[1]: i for i, v in values.items()}
-                    positions = [header.get(n) for n, _ in fields]
-                    continue
-                if not values:
-                    continue
-                yield [convert(k, values.get(p) if p is not None else None, base) for (_, k), p in zip(fields, positions)] + [name]
-
-        buf = []
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                name = path.rsplit("/", 1)[-1]
-                for r in rows_of(content, name):
-                    buf.append(r)
-                    if len(buf) >= batch_rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*buf), arrow_schema)], schema=arrow_schema)
-                        buf = []
-        if buf:
-            yield pa.RecordBatch.from_arrays([pa.array(col, type=f.type) for col, f in zip(zip(*buf), arrow_schema)], schema=arrow_schema)
-
-    return decode
-
-
-def _kind(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.StringType):
-        return "text"
-    if isinstance(dtype, T.TimestampNTZType):
-        return "ts"
-    if isinstance(dtype, T.DateType):
-        return "date"
-    if isinstance(dtype, T.DecimalType):
-        return "dec"
-    raise TypeError(f"unsupported workbook column type {dtype}")
-
-
-def list_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Workbook files in a landing folder: path, base name, size and modification time."""
-    from pyspark.sql import functions as F
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "length", "modificationTime")
-    return files.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
-
-
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", schema: T.StructType = schemas.FEED_SCHEMA) -> DataFrame:
-    """Rows of every workbook in ``folder`` in the fixed ``schema``, plus the workbook's file_name.
-
-    Each workbook is one row of the binary file source and cannot be split, so
-    parallelism is per file; Spark packs small files into tasks by size.
+    Returns the columns of ``schema`` with ``file_name`` and ``problem``. A file that can't be opened, or lacks a column
+    of the schema, has one row, which names the problem and nothing else; so has a file without rows, with no problem
+    (and ``is_row`` false, as for all of these). Blank cells, and cells of a date or amount column that hold neither,
+    are null. Amounts are rounded to the schema's scale; a number in a text column is written in plain digits; other
+    text is kept exactly. Rows without any cell are passed over.
     """
-    fields = [(f.name, _kind(f.dataType)) for f in schema.fields]
-    out_schema = T.StructType(schema.fields + [T.StructField("file_name", T.StringType())])
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    return raw.mapInArrow(_make_decoder(fields), out_schema)
+    links = F.col("links.Relationship")
+    first_sheet = F.filter(links, lambda r: r["_Id"] == F.col("book.sheets.sheet")[0]["_id"])
+    shared = F.filter(links, lambda r: r["_Type"].endswith("/sharedStrings"))
+    parts = files.select("file_name", xml_parts("content").alias("parts"))
+    parts = parts.select(
+        "file_name", "parts",
+        F.from_xml(F.col("parts")["xl/workbook.xml"], BOOK, XML).alias("book"),
+        F.from_xml(F.col("parts")["xl/_rels/workbook.xml.rels"], LINKS, XML).alias("links"),
+    )
+    strings = F.transform(F.from_xml(F.col("parts")[_part_name(F.get(shared, F.lit(0))["_Target"])], STRINGS, XML)["si"], _text)
+    sheet = F.from_xml(F.col("parts")[_part_name(F.get(first_sheet, F.lit(0))["_Target"])], SHEET, XML)["sheetData"]["row"]
+    # The shared text is read once a file: as the one element of an array, whose function goes through the rows.
+    rows = F.transform(F.array(strings), lambda known: F.transform(sheet, lambda row: F.transform(row["c"], lambda c: _cell(c, known))))[0]
+    read = parts.select(
+        "file_name",
+        F.coalesce(F.col("book.workbookPr._date1904").isin("1", "true"), F.lit(False)).alias("from_1904"),
+        F.col("parts").isNull().alias("closed"),
+        F.filter(rows, lambda cells: F.size(cells) > 0).alias("rows"),
+    )
+
+    def place(name: str) -> Column:
+        return F.get(F.filter(F.get("rows", F.lit(0)), lambda cell: cell["text"] == name), F.lit(0))["at"]
+
+    read = read.withColumn("places", F.array(*[place(f.name) for f in schema.fields]))
+    lacks = F.exists("places", lambda at: at.isNull())
+    problem = F.when(F.col("closed") | F.col("rows").isNull(), UNREADABLE).when(lacks, MISSING_COLUMN)
+    data = F.when(problem.isNull(), F.slice("rows", F.lit(2), F.greatest(F.size("rows") - 1, F.lit(0))))
+    rows = read.select("file_name", "from_1904", "places", problem.alias("problem"), F.explode_outer(data).alias("cells"))
+    letters = F.transform("cells", lambda cell: cell["at"])
+    rows = rows.withColumn("letters", letters)
+    cells = [F.get("cells", F.array_position("letters", F.col("places")[i]).cast("int") - 1) for i in range(len(schema.fields))]
+    rows = rows.select("file_name", "problem", "from_1904", F.col("cells").isNotNull().alias("is_row"), *[c.alias(f.name) for c, f in zip(cells, schema.fields)])
+    return rows.select(*[_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "file_name", "problem", "is_row")
+
+
+def workbooks_in(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """The workbook files of a folder: ``file_name`` and ``content``. Spark passes over files without any bytes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
