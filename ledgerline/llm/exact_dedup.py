@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import tables
+from ledgerline.llm.words import pieces
 from ledgerline.plans.month import materialize
 
-HELD_BYTES = 32 << 20
+HELD_BYTES = 16 << 20
+WRITTEN_BYTES = 4 << 20
 _LAST = (1 << 63) - 1
 
 
@@ -130,24 +132,34 @@ def _within_task(batches: Iterator[pa.RecordBatch], held_bytes: int) -> Iterator
     """Group a task's own equal texts; the first row of each group carries the text."""
 
     def groups():
+        out, size = [], 0
         for leaf in trie.take():
             rep = leaf.owner[1]
             digest = hashlib.sha256(leaf.key).digest()
             for order, ident, row in leaf.rows:
                 if row == rep:
-                    yield order, ident, row, rep, len(leaf.key), digest, leaf.key, leaf.size
+                    out.append((order, ident, row, rep, len(leaf.key), digest, leaf.key, leaf.size))
                 else:
-                    yield order, ident, row, rep, None, None, None, None
+                    out.append((order, ident, row, rep, None, None, None, None))
+            size += len(leaf.key)
+            if size > WRITTEN_BYTES:
+                yield _written(out, _LOCAL)
+                out, size = [], 0
+        yield _written(out, _LOCAL)
 
     trie, rows = Trie(), 0
     for batch in batches:
-        for order, ident, row, text in zip(*(batch.column(c).to_pylist() for c in ("order", "id", "row", "text"))):
-            trie.leaf((text or "").encode().lower()).add((order, row), (order, ident, row), 1)
-            rows += 1
+        # Only a small part of a batch is held a second time, as the keys of its texts.
+        for part, data, at in pieces(batch):
+            lowered, ends = data.tobytes().lower(), at.tolist()
+            ids = zip(*(part.column(c).to_pylist() for c in ("order", "id", "row")))
+            for (order, ident, row), start, end in zip(ids, ends[:-1], ends[1:]):
+                trie.leaf(lowered[start:end]).add((order, row), (order, ident, row), 1)
+                rows += 1
             if trie.held > held_bytes or rows >= 100_000:
-                yield _written(list(groups()), _LOCAL)
+                yield from groups()
                 rows = 0
-    yield _written(list(groups()), _LOCAL)
+    yield from groups()
 
 
 OWNERS = "rep long, keep_row long, keep_order long, group_size long, text_sha256 string"

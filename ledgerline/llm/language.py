@@ -13,8 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm import tables
 from ledgerline.llm.words import pieces
@@ -116,18 +118,19 @@ def probabilities(data: np.ndarray, at: np.ndarray, model: LanguageModel, lookup
     return np.add.reduceat(found, first[:-1]) / n[:, None]
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, place: int | None) -> Iterator[pa.RecordBatch]:
+    """``place`` is the text's among the kept columns, if it is one of them."""
     lookup = model.pairs()
     for batch in batches:
+        if place is not None:
+            batch = batch.append_column("text", pc.struct_field(batch.column("kept"), [place]))
         for part, data, at in pieces(batch):
             chance = probabilities(data, at, model, lookup)
             best = chance.argmax(axis=1)
             lettered = part.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
             lang = np.where(lettered, np.array(model.languages, object)[best], UNKNOWN)
             score = np.where(lettered, chance[np.arange(len(best)), best], 0.0)
-            others = [part.column(c) for c in part.schema.names if c not in ("text", "lettered")]
-            names = [c for c in part.schema.names if c not in ("text", "lettered")]
-            yield pa.record_batch([*others, pa.array(lang, pa.string()), pa.array(np.clip(score, 0, 1))], names=[*names, "lang_pred", "score"])
+            yield pa.record_batch([part.column("kept"), pa.array(lang, pa.string()), pa.array(np.clip(score, 0, 1))], names=["kept", "lang_pred", "score"])
 
 
 def fit_language(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, windows: int = 3) -> LanguageModel | None:
@@ -136,7 +139,7 @@ def fit_language(docs: DataFrame, text: str = "text", lang: str = "lang", per_la
     Copies of a text count once. Rows without letters or label are passed over; without any other there is no model.
     """
     size = F.length(text)
-    
+
     def start(i):
         return 1 + F.pmod(F.xxhash64(F.col(text), i), F.greatest(size - WINDOW, F.lit(1)))
 
@@ -155,14 +158,18 @@ def fit_language(docs: DataFrame, text: str = "text", lang: str = "lang", per_la
 def predict_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``lang_pred`` and ``score``, the mean probability of that language.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every text without a model.
+    A text that is null or has no letter gets ``und`` and 0, and so does every text without a model. Kept columns
+    may have any names; an own column whose name is taken gets an underscore at its end.
     """
+    kept, own = tables.together(keep), ("lang_pred", "score")
     if model is None:
-        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*keep, F.col(text).alias("text"), lettered.alias("lettered"))
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in docs.select(*keep).dtypes), "lang_pred string", "score double"])
-    return rows.mapInArrow(partial(_predict, model=model), schema)
+        return tables.apart(docs.select(kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")), keep, own)
+    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+    # A text that is kept goes to Python once, as a part of what is kept.
+    place = keep.index(text) if text in keep else None
+    rows = docs.select(kept, lettered, *([] if text in keep else [F.col(text).alias("text")]))
+    schema = T.StructType([rows.schema["kept"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return tables.apart(rows.mapInArrow(partial(_predict, model=model, place=place), schema), keep, own)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -139,11 +139,11 @@ def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float
     ``weights`` are the target shares of the domains; those not named get none. The targets add up to ``growth``
     times the tokens of the table. Steps go on until the expected tokens change by less than a thousandth. A text without
     words has no tokens, and its rate changes nothing. An empty table gives an empty result. Under a model
-    without domains every rate is one.
+    without domains every rate is one. A new column whose name the table already has gets an underscore at its end.
     """
     spark, k = docs.sparkSession, len(model.domains)
-    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_rows")
-    known = rows.select(F.col("_row").alias("row"), F.col(text).alias("text")).mapInArrow(partial(_posteriors, model=model), "row long, tokens long, shares array<double>")
+    rows = materialize(spark, docs.select(tables.together(docs.columns), F.monotonically_increasing_id().alias("row")), "mixing_rows")
+    known = rows.select("row", F.col("kept")[text].alias("text")).mapInArrow(partial(_posteriors, model=model), "row long, tokens long, shares array<double>")
     known = materialize(spark, known, "mixing_shares")
     goal = np.array([weights.get(d, 0.0) for d in model.domains]) / (sum(weights.values()) or 1)
     steps: list[np.ndarray] = []
@@ -161,8 +161,7 @@ def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float
         steps.append(np.linalg.pinv(products) @ (now - target))
         before = now
     rated = known.mapInArrow(partial(_rates, steps=steps, largest=largest), "row long, tokens long, shares array<double>, rate double")
-    taken = [c for c in rows.columns if c not in ("tokens", "shares", "rate")]
-    return rows.select(*taken).join(rated.withColumnRenamed("row", "_row"), "_row").drop("_row")
+    return tables.apart(rows.join(rated, "row"), docs.columns, ("tokens", "shares", "rate"))
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -191,4 +190,4 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = TARGETS,
     """
     rated = document_rates(docs, fit_domains(docs, labels), weights, largest=1.0, growth=growth)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    return rated.where(F.col("rate") > draw).select(*docs.columns)
+    return rated.where(F.col(rated.columns[-1]) > draw).select(*[f"`{c}`" for c in docs.columns])

@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm import tables
 
 SPACE = "▁"
-CACHED_STRETCHES = 1_000_000
+CACHED_BYTES = 48 << 20
+CACHED_PAIRS = 200_000
 
 
 @dataclass
@@ -54,6 +56,9 @@ class Encoder(dict):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids), default=1)
         self.beside: dict[tuple[str, str], bool] = {}
+        # What is worked out is kept in two halves. A full one takes the place of the older, so frequent stretches stay.
+        self.older: dict[str, bytes] = {}
+        self.held = 0
         # Where no piece of the vocabulary reaches across, all paths meet, and what lies between is worked out once:
         # before a space mark, around a line break, and mostly between letters and other characters.
         whole = [p.lstrip(SPACE) for p in vocabulary.ids]
@@ -120,14 +125,20 @@ class Encoder(dict):
         return out[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.segments(stretch):
-            known = self.vocabulary.ids.get(piece)
-            ids += [known] if known is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()]
-        if len(self) >= CACHED_STRETCHES:
+        found = self.older.get(stretch)
+        if found is None:
+            ids: list[int] = []
+            for piece in self.segments(stretch):
+                known = self.vocabulary.ids.get(piece)
+                ids += [known] if known is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()]
+            found = np.array(ids, np.int32).tobytes()
+        if self.held > CACHED_BYTES:
+            self.older, self.held = dict(self), 0
             self.clear()
+        if len(self.beside) > CACHED_PAIRS:
             self.beside.clear()
-        self[stretch] = found = np.array(ids, np.int32).tobytes()
+        self.held += getsizeof(stretch) + len(found) + 100
+        self[stretch] = found
         return found
 
     def encode(self, text: str | None) -> bytes:

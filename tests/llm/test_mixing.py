@@ -23,7 +23,8 @@ def test_rates_meet_targets(spark):
     model = fit_domains(docs.drop("domain"), docs.where("doc_id % 3 = 0"))
     rows = document_rates(docs, model, {"prose": 3, "table": 1}).collect()
     assert np.mean([model.domains[int(np.argmax(r.shares))] == r.domain for r in rows]) > 0.98
-    shares, tokens, rate = (np.array([r[c] for r in rows], float) for c in ("shares", "tokens", "rate"))
+    shares, tokens, rate = (np.array([r[c] for r in rows], float) for c in ("shares", "tokens", "rate_"))
+    assert all(r.rate == 1 for r in rows)  # the table's own column
     total = (tokens * rate) @ shares
     assert len(rows) == 600 and rate.min() >= 0 and rate.max() <= 4
     assert total / total.sum() == pytest.approx([0.75, 0.25], abs=0.01) and total.sum() == pytest.approx(tokens.sum(), rel=0.01)

@@ -5,9 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
+
 def test_near_copies_of_one_id_on_two_texts(spark, tmp_path):
     one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b"))
     rows = [(9, one + " changed"), (5, one), (9, two), (None, one + " end")]
@@ -28,8 +30,15 @@ def test_stages(spark, tmp_path):
     shouted = re.sub("[a-z]", lambda m: m[0].upper(), rows[0][1])
     rows += [(200, shouted, "en", "s", 0), (201, near, None, None, None), (202, "1 2 3", "en", "s", 0), (203, None, None, None, None), rows[7], (None, rows[9][1] + " of its own kind " * 9, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Columns of the caller, named like those that the stages work with.
+    extra = ("score", "lang_pred", "lettered", "tokens", "rate", "shares", "_row", "row", "kept", "own", "id")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in extra])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(0, 120, 2)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        assert all(r[c] == (None if r.doc_id is None else f"{c} {r.doc_id}") for r in left.collect() for c in extra)
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     ids = [r.doc_id for r in out]
     assert len(ids) == len(set(ids)) and set(range(120)) <= set(ids) and None in ids and not {200, 201, 202, 203} & set(ids)
