@@ -22,19 +22,17 @@ LEAST_CERTAIN = 0.4
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the network knows; those without letters or a likely language go."""
-    columns = [f"`{c}`" for c in docs.columns]
-    named = docs.withColumn("_text", F.col("text"))
-    keep = tuple("_text" if c == "text" else c for c in docs.columns)
-    found = predict_language(named, fit_language(docs), keep=keep)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).withColumnRenamed("_text", "text").select(*columns)
+    found = predict_language(docs, fit_language(docs), keep=tuple(docs.columns))
+    lang, score = map(F.col, found.columns[len(docs.columns) :])
+    return found.where((lang != UNKNOWN) & (score >= LEAST_CERTAIN)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id; of rows repeated whole, one."""
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    own = docs.withColumn("_own", F.sha2(tables.lower_ascii(F.col("text")), 256))
-    rows = own.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sha")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "_own"]).drop("_own")
+    own = docs.select(tables.together(docs.columns), F.sha2(tables.lower_ascii(F.col("text")), 256).alias("own"), F.col("doc_id").alias("id"))
+    rows = own.join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("own") == F.col("_sha")), "left_semi")
+    return tables.apart(rows.dropDuplicates(["id", "own"]), docs.columns, ())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are compared and dropped by a key of their own, as one id may stand on several texts.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
-    rows = materialize(spark, docs.withColumn("_row", key), "corpus_rows")
-    groups = near_duplicates(rows, ident="_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    rows = materialize(spark, docs.select(tables.together(docs.columns), key.alias("_row")), "corpus_rows")
+    texts = rows.select("_row", "kept.text", "kept.doc_id")
+    groups = near_duplicates(texts, ident="_row").select("_row", "component_id").join(texts.select("_row", "doc_id"), "_row")
     groups = materialize(spark, groups, "corpus_groups")
     kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
     dropped = groups.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return tables.apart(rows.join(dropped, "_row", "left_anti"), docs.columns, ())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
