@@ -7,7 +7,7 @@ Parquet in the session's checkpoint folder and reads it again, so a lost executo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import mixing, tables
@@ -29,10 +29,13 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id; of rows repeated whole, one."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    own = docs.select(tables.together(docs.columns), F.sha2(tables.lower_ascii(F.col("text")), 256).alias("own"), F.col("doc_id").alias("id"))
-    rows = own.join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("own") == F.col("_sha")), "left_semi")
-    return tables.apart(rows.dropDuplicates(["id", "own"]), docs.columns, ())
+    # Rows are told apart by text and id in one column, so that the join and the removal of repeats share one shuffle.
+    def key(sha: Column) -> Column:
+        return F.concat(sha, F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))).alias("key")
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
+    rows = docs.select(tables.together(docs.columns), key(F.sha2(tables.lower_ascii(F.col("text")), 256)))
+    return tables.apart(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs.columns, ())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
