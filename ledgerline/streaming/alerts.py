@@ -216,40 +216,27 @@ HOURLY_OUT = T.StructType(
         T.StructField("total", T.LongType()),
         T.StructField("declined", T.LongType()),
         T.StructField("amount", T.DecimalType(28, 2)),
-        T.StructField("_epoch", T.LongType()),
     ]
 )
 
 
-def terminal_hourly(spark: SparkSession, source: str, checkpoint: str, sink: str, lateness: str = "7 days",
-                    max_files: int | None = None) -> DataFrame:
-    """Per terminal and clock hour: rows, declines and amount, as a streaming aggregate over event time.
+def terminal_hourly(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files: int | None = None) -> DataFrame:
+    """Per terminal and clock hour: rows, declines and amount, of all rows that have arrived, however late.
 
-    Each micro-batch writes the groups it updated under its epoch (replacing
-    that epoch on a retry); the result keeps, per group, its newest update.
-    The watermark lets state for hours older than ``lateness`` be dropped.
+    Each micro-batch writes its own sums under its epoch, replacing them when it is repeated; the result adds them up.
+    So the stream keeps no state, and no row is too late to count.
     """
-    fact = read_stream(spark, source, FACT_STREAM_SCHEMA, max_files).withColumn("_event", F.col("trans_date").cast("timestamp"))
-    agg = (
-        fact.withWatermark("_event", lateness)
-        .groupBy("terminal", F.window("_event", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("oper_result") == DECLINED).alias("declined"),
-            F.sum("amt").alias("amount"),
-        )
-        .select("terminal", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "total", "declined", "amount")
-    )
-
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        sums = batch.groupBy("terminal", F.window("trans_date", "1 hour")["start"].cast("timestamp_ntz").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("total"), F.count_if(F.col("oper_result") == DECLINED).alias("declined"), F.sum("amt").cast("decimal(28,2)").alias("amount")
+        )
+        sums.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
     # A first, empty batch gives a stream without rows its columns.
-    spark.createDataFrame([], HOURLY_OUT).drop("_epoch").write.mode("overwrite").parquet(f"{sink}/epoch=-1")
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    changes = spark.read.schema(HOURLY_OUT).parquet(f"{sink}/epoch=*")
-    latest = changes.groupBy("terminal", "hour_start").agg(F.max_by(F.struct("total", "declined", "amount"), "_epoch").alias("v"))
-    return latest.select("terminal", "hour_start", "v.total", "v.declined", "v.amount")
+    spark.createDataFrame([], HOURLY_OUT).write.mode("overwrite").parquet(f"{sink}/epoch=-1")
+    _run(read_stream(spark, source, FACT_STREAM_SCHEMA, max_files).writeStream.foreachBatch(write), checkpoint)
+    sums = spark.read.schema(HOURLY_OUT).parquet(f"{sink}/epoch=*").groupBy("terminal", "hour_start")
+    return sums.agg(F.sum("total").alias("total"), F.sum("declined").alias("declined"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
 
 
 # ---------------------------------------------------------------------------
