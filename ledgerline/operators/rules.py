@@ -14,6 +14,7 @@ histories with activity columns), or as currently open when ``as_of`` is None
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -175,6 +176,38 @@ def on_report_day(report: DataFrame) -> DataFrame:
     return report.where(F.to_date("fraud_dt") == F.col("business_date"))
 
 
+#: A rule of a daily report: the hits of one business day, in the columns of the report, from a warehouse as that day left it.
+Rule = Callable[[Warehouse, dt.date], DataFrame]
+
+
+def passport_rule(wh: Warehouse, day: dt.date) -> DataFrame:
+    return expired_passport(daily_scope(wh.fact, day), wh, as_of=None)
+
+
+def account_rule(wh: Warehouse, day: dt.date) -> DataFrame:
+    return expired_account(daily_scope(wh.fact, day), wh, as_of=None)
+
+
+def city_hop_rule(wh: Warehouse, day: dt.date) -> DataFrame:
+    return city_hop(daily_scope(wh.fact, day, CITY_HOP_SECONDS), wh, as_of=None)
+
+
+def probing_rule(wh: Warehouse, day: dt.date) -> DataFrame:
+    return amount_probing(daily_scope(wh.fact, day, PROBING_SPAN_SECONDS), wh, as_of=None)
+
+
+BUILT_IN: tuple[Rule, ...] = (passport_rule, account_rule, city_hop_rule, probing_rule)
+
+
+def large_amount_rule(least: str, fraud_type: str = "5") -> Rule:
+    """A rule that reports every transaction of the day from the amount ``least`` on, whatever its type or result."""
+    def rule(wh: Warehouse, day: dt.date) -> DataFrame:
+        large = daily_scope(wh.fact, day).where(F.col("amt") >= F.lit(least).cast("decimal(18,2)"))
+        return report_shape(owner_chain(large, wh.cards, wh.accounts, wh.clients), fraud_type)
+
+    return rule
+
+
 def all_rules(wh: Warehouse, days=None, first=None, last=None, as_of="report_dt", split_seconds=6 * 3600) -> DataFrame:
     """Bag union of the four rules, for daily reports over ``days`` or one range run first..last."""
     if days is not None:

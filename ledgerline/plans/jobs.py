@@ -42,6 +42,12 @@ def daily_fraud_report(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataF
     return daily_run_job(spark, root, day)
 
 
+def report_with_rule_list(spark: SparkSession, root: str, day=DEFAULT_DAY, rule_list=(*rules.BUILT_IN, rules.large_amount_rule("20000.00"))) -> DataFrame:
+    """The report of one business day from a list of rules; by default the four of every day and one for large amounts."""
+    store, month = _warehouse_before(spark, root, day, "rule_list")
+    return daily_run(store, month, day, rule_list=rule_list).select(*REPORT_OUT)
+
+
 def daily_load(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
     """Load one day into the fact partition and the staging tables; returns the day's fact rows."""
     store = Store(spark, work_dir(spark, "daily_load"))

@@ -126,8 +126,6 @@ def load_audit_per_file(spark: SparkSession, root: str) -> DataFrame:
     for c in schemas.BLOCKING_COLUMNS:
         block = block | F.col(c).isNull()
     per_file = typed.groupBy("file_name").agg(
-        F.first("business_date").alias("business_date"),
-        F.first("status").alias("status"),
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(~is_day).alias("rows_other_day"),
         F.count_if(is_day).alias("_day_rows"),
@@ -137,7 +135,7 @@ def load_audit_per_file(spark: SparkSession, root: str) -> DataFrame:
     distinct_day = (
         landing.on_business_day(typed).select("file_name", *fact_cols).distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("_distinct"))
     )
-    files = m.discovery.where(F.col("status").isin("ok", "no_date")).select("file_name")
+    files = m.discovery.where(F.col("status").isin("ok", "no_date")).select("file_name", "business_date", "status")
     out = files.join(per_file, "file_name", "left").join(distinct_day, "file_name", "left")
     distinct_rows = F.coalesce(F.col("_distinct"), F.lit(0)).cast("long")
     rejected = F.coalesce(F.col("_blocked"), F.lit(False)) | (F.col("status") == "no_date")

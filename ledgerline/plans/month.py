@@ -64,10 +64,19 @@ class Month:
         self.spark = spark
         self.root = root
         self.last_day = as_date(last_day) if last_day is not None else None
+        self.left_out: DataFrame | None = None
 
     def through(self, day) -> Month:
         """The month as it was known after ``day``: files of later days are left out."""
-        return type(self)(self.spark, self.root, last_day=day)
+        month = type(self)(self.spark, self.root, last_day=day)
+        month.left_out = self.left_out
+        return month
+
+    def without(self, files: DataFrame) -> Month:
+        """The month as if the files named in ``file_name`` had never landed."""
+        month = type(self)(self.spark, self.root, last_day=self.last_day)
+        month.left_out = files.select("file_name")
+        return month
 
     # -- inputs ------------------------------------------------------------
     @cached_property
@@ -89,6 +98,8 @@ class Month:
     @cached_property
     def discovery(self) -> DataFrame:
         found = landing.discover(self.landed)
+        if self.left_out is not None:
+            found = found.join(self.left_out, "file_name", "left_anti")
         if self.last_day is not None:
             found = found.where(F.col("business_date").isNull() | (F.col("business_date") <= F.lit(self.last_day)))
         return found

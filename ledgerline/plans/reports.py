@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import elapsed_hours, full_name
+from ledgerline.functions import elapsed_hours, full_name, is_open
 from ledgerline.operators import rules
 from ledgerline.operators.neighbours import neighbours
-from ledgerline.operators.owners import VALIDITY, link, owner_chain
+from ledgerline.operators.owners import VALIDITY, link, owner_chain, owner_from_account
 from ledgerline.operators.rules import Warehouse
+from ledgerline.operators.velocity import card_velocity
 from ledgerline.plans.month import DEFAULT_DAY, FIRST_DAY, LAST_DAY, Month, as_date, materialize
 from ledgerline.plans.oracle import MONTH_CTES, OPEN_CTES, rebuild_ctes
 from ledgerline.schemas import DECLINED, REPORT_COLUMNS
@@ -75,6 +76,28 @@ def fraud_report_range(spark: SparkSession, root: str, first=FIRST_DAY, last=LAS
     return rules.all_rules(m.warehouse(), first=as_date(first), last=as_date(last)).select(*REPORT_COLUMNS)
 
 
+def card_velocity_features(spark: SparkSession, root: str) -> DataFrame:
+    """For each transaction, how often and for how much its card was used in the hour, day and week before."""
+    return card_velocity(materialize(spark, Month(spark, root).fact, "fact"))
+
+
+def pseudonymised_extract(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """The month's transactions with their current owners, with keyed tokens in place of cards and clients.
+
+    The same ``secret`` gives the same tokens in every extract; without it they can't be worked out. A transaction has
+    one row for each complete owner, and one without client if it has none.
+    """
+    def token(kind: str, value: str) -> Column:
+        inner = F.sha2(F.concat(F.lit(f"{secret}/{kind}/"), value), 256)
+        return F.when(F.col(value).isNotNull(), F.sha2(F.concat(F.lit(f"{secret}/"), inner), 256)).alias(f"{kind}_token")
+
+    wh = Month(spark, root).warehouse()
+    cards = wh.cards.where(is_open("end_dt")).select("card_num", "account_num")
+    owners = owner_from_account(cards, wh.accounts, wh.clients).select("card_num", "client_id")
+    kept = ["trans_id", "trans_date", "oper_type", "amt", "oper_result", "terminal"]
+    return wh.fact.join(owners, "card_num", "left").select(*kept, token("card", "card_num"), token("client", "client_id"))
+
+
 def owner_as_of_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row's card, account and client versions valid right after its day was loaded."""
     m = Month(spark, root)

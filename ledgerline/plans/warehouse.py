@@ -11,6 +11,7 @@ Layout under one warehouse folder::
     loads/                         one row per finished daily run
     archive/                       files archived after their day was fully written
     rejected/                      files refused whole, and names that can never load
+    withdrawn/                     files taken back after they were loaded
 
 Every write either replaces a whole folder or appends a row after the data it
 describes is complete, so a run that stops part-way can simply be run again:
@@ -21,6 +22,7 @@ to a history that already holds it changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -37,7 +39,6 @@ from ledgerline.plans.month import Month, as_date, load_ts, materialize
 from ledgerline.sources import landing
 
 DIMENSIONS = ["terminals", "cards", "accounts", "clients"]
-OWNER_FIELDS = ["passport", "fio", "phone"]
 REPORT_PART_SCHEMA = T.StructType(schemas.REPORT_SCHEMA.fields + [T.StructField("business_date", T.DateType())])
 #: The stored fact also keeps each row's file, so that a file is never appended twice.
 STORED_FACT_SCHEMA = T.StructType(schemas.FACT_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
@@ -156,9 +157,9 @@ class Store:
     def write_report_day(self, day, hits: DataFrame) -> DataFrame:
         """Replace the report partition of ``day`` (also when there are no hits).
 
-        Hits missing an owner field are refused into ``report_rejects``.
+        Hits with a null column are refused into ``report_rejects``.
         """
-        bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in OWNER_FIELDS])
+        bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in schemas.REPORT_COLUMNS])
         hits = materialize(self.spark, hits.select(*schemas.REPORT_COLUMNS), "hits")
         d = as_date(day).isoformat()
         hits.where(~bad).write.mode("overwrite").parquet(f"{self.path}/report/business_date={d}")
@@ -166,7 +167,7 @@ class Store:
         return self.report_day(day)
 
     def write_report_days(self, hits: DataFrame) -> None:
-        bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in OWNER_FIELDS])
+        bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in schemas.REPORT_COLUMNS])
         cols = schemas.REPORT_COLUMNS + ["business_date"]
         for sub, cond in (("report", ~bad), ("report_rejects", bad)):
             (
@@ -182,6 +183,11 @@ class Store:
     def report_day(self, day) -> DataFrame:
         return self.report().where(F.col("business_date") == F.lit(as_date(day)))
 
+    def clear_day(self, day) -> None:
+        """Leave the fact and report partitions of ``day`` without rows."""
+        self.write_fact_day(day, self.spark.createDataFrame([], STORED_FACT_SCHEMA))
+        self.write_report_day(day, self.spark.createDataFrame([], schemas.REPORT_SCHEMA))
+
     # -- logs --------------------------------------------------------------
     def _append_new(self, sub: str, rows: DataFrame) -> None:
         """Append the rows that a log does not hold yet, so that a repeated run leaves one entry."""
@@ -197,6 +203,14 @@ class Store:
         """Log the files of each loaded day."""
         self._append_new("loads", files.groupBy("business_date").agg(F.array_sort(F.collect_set("file_name")).alias("files")))
 
+    def record_withdrawn(self, files: DataFrame) -> None:
+        """Log files that were taken back, so that they aren't loaded again."""
+        self._append_new("withdrawn", files.select("file_name"))
+
+    def withdrawn(self) -> DataFrame:
+        schema = "file_name string"
+        return self.spark.read.schema(schema).parquet(f"{self.path}/withdrawn") if self._exists("withdrawn") else self.spark.createDataFrame([], schema)
+
     def record_refused(self, files: DataFrame) -> None:
         """Log files that were not loaded, with the reason."""
         self._append_new("rejected", files.select("file_name", "reason"))
@@ -278,6 +292,24 @@ def advance(store: Store, month: Month, day_files: dict) -> None:
     store.record_load(listed)
 
 
+def reload_days(store: Store, month: Month, days: list[dt.date]) -> None:
+    """Load again what ``month`` still has from the first of ``days`` on, over what the warehouse holds for them.
+
+    Days without rows or hits are left with empty partitions.
+    """
+    before = [store.snapshot_before(d, days[0]) for d in DIMENSIONS]
+    loaded = min(date for _, date in before) if all(before) else dt.date.min
+    opening = {d: store.history(d, before=days[0]) if all(before) else month.history(d) for d in DIMENSIONS}
+    later = [d for d in month.report_days() if d > loaded]
+    for day in sorted({*days, *later}):
+        store.clear_day(day)
+    if later:
+        _load_days(store, month.accepted.where(F.col("business_date").isin(later)), opening, later)
+    else:
+        for d in DIMENSIONS:
+            store.publish_history(d, opening[d], days[0])
+
+
 STEPS = ["load", "merge:terminals", "merge:cards", "merge:accounts", "merge:clients", "report", "archive"]
 
 
@@ -286,7 +318,7 @@ def load_day(store: Store, month: Month, day, files: list[str] | None = None, mo
 
     Returns the day's accepted files, or None when the day has no file with a loadable name.
     """
-    named = month.discovery_on(day)
+    named = month.discovery_on(day).join(store.withdrawn(), "file_name", "left_anti")
     if files is not None:
         named = named.where(F.col("file_name").isin(files))
     if named.isEmpty():
@@ -305,14 +337,17 @@ def load_day(store: Store, month: Month, day, files: list[str] | None = None, mo
     return taken
 
 
-def daily_run(store: Store, month: Month, day, files: list[str] | None = None, mode: str = "replace", stop_after: str | None = None) -> DataFrame:
+def daily_run(
+    store: Store, month: Month, day, files: list[str] | None = None, mode: str = "replace", stop_after: str | None = None, rule_list: Sequence[rules.Rule] = rules.BUILT_IN
+) -> DataFrame:
     """Load one business day, merge the four histories, then write the day's report.
 
     ``files`` restricts the load to some of the day's loadable files (all by
     default).  ``mode="append"`` adds the files' rows to an already loaded day
     instead of replacing its partition.  A day older than the last loaded one
     is refused; a day with no loadable file changes nothing.  ``stop_after``
-    ends the run after the named step, the way a failure would.
+    ends the run after the named step, the way a failure would.  The report
+    holds the hits of ``rule_list``.
     """
     day = as_date(day)
     last = store.last_loaded_day()
@@ -329,8 +364,8 @@ def daily_run(store: Store, month: Month, day, files: list[str] | None = None, m
         if stop_after == f"merge:{d}":
             return store.report_day(day)
 
-    # Report: the four rules against the state after this day.
-    out = report_for(store, day)
+    # Report: the rules against the state after this day.
+    out = report_for(store, day, rule_list)
     if stop_after == "report":
         return out
     store.archive(taken)
@@ -338,13 +373,13 @@ def daily_run(store: Store, month: Month, day, files: list[str] | None = None, m
     return out
 
 
-def report_for(store: Store, day) -> DataFrame:
-    """Rebuild the report partition of ``day`` from the warehouse as it stands."""
+def report_for(store: Store, day, rule_list: Sequence[rules.Rule] = rules.BUILT_IN) -> DataFrame:
+    """Rebuild the report partition of ``day`` from the warehouse as it stands, with the hits of every rule in the list."""
     day = as_date(day)
     wh = store.current()
     wh.fact = wh.fact.where(F.col("trans_day") <= F.lit(day))
-    hits = rules.all_rules(wh, days=[day], as_of=None)
-    return store.write_report_day(day, hits)
+    hits = [rule(wh, day).select(*schemas.REPORT_COLUMNS) for rule in rule_list]
+    return store.write_report_day(day, reduce(DataFrame.unionByName, hits, store.spark.createDataFrame([], schemas.REPORT_SCHEMA)))
 
 
 def _after_day(history: DataFrame, accepted: DataFrame, spec: schemas.DimensionSpec, day) -> DataFrame:
