@@ -258,7 +258,14 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
 
 def _load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame], days: list[dt.date]) -> None:
     """Write the fact, the histories that follow from ``opening``, and each day's report against its own state."""
+    def left_over(held: DataFrame, column: str, written: DataFrame) -> list[dt.date]:
+        """Days whose partition holds rows of an earlier load, as a partition is only replaced when it gets rows."""
+        old = held.where(F.col(column).isin(days)).select(F.col(column).alias("business_date")).distinct()
+        return [r[0] for r in old.join(written, "business_date", "left_anti").select("business_date").distinct().collect()]
+
     accepted = materialize(store.spark, accepted, "accepted")
+    for day in left_over(store.fact(), "trans_day", accepted):
+        store.clear_day(day)
     store.write_fact_days(landing.fact_rows(accepted))
     versions = []
     for d in DIMENSIONS:
@@ -269,7 +276,10 @@ def _load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame],
     for d, path in versions:
         store.publish(d, int(path.rsplit("=", 1)[1]), days[-1], since=days[0])
     wh = Warehouse(store.fact(), *[store.spark.read.parquet(path) for _, path in versions])
-    store.write_report_days(materialize(store.spark, rules.all_rules(wh, days=days), "hits"))
+    hits = materialize(store.spark, rules.all_rules(wh, days=days), "hits")
+    for day in left_over(store.report(), "business_date", hits):
+        store.write_report_day(day, store.spark.createDataFrame([], schemas.REPORT_SCHEMA))
+    store.write_report_days(hits)
 
 
 def advance(store: Store, month: Month, day_files: dict) -> None:
@@ -301,7 +311,7 @@ def reload_days(store: Store, month: Month, days: list[dt.date]) -> None:
     loaded = min(date for _, date in before) if all(before) else dt.date.min
     opening = {d: store.history(d, before=days[0]) if all(before) else month.history(d) for d in DIMENSIONS}
     later = [d for d in month.report_days() if d > loaded]
-    for day in sorted({*days, *later}):
+    for day in sorted(set(days) - set(later)):
         store.clear_day(day)
     if later:
         _load_days(store, month.accepted.where(F.col("business_date").isin(later)), opening, later)
