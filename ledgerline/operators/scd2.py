@@ -18,7 +18,7 @@ any day's load can be read back without replaying it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,76 +140,53 @@ def history_columns(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     return versions.select(*spec.columns, "start_dt", "end_dt")
 
 
-def active_at(versions: DataFrame, ts) -> F.Column:
-    """Condition: the version was current right after the load at ``ts``."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    return (versions["act_from"] <= t) & (t < versions["act_to"])
-
-
 # ---------------------------------------------------------------------------
 # Compared with the current version only, refusing conflicting batches.
 
 
-def _fold_schema(spec: DimensionSpec) -> T.StructType:
-    fields = [T.StructField(c, t) for c, t in spec.types]
-    return T.StructType(
-        fields
-        + [
-            T.StructField("start_dt", T.TimestampNTZType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("versions", T.LongType()),
-        ]
-    )
+def _folded(days: Column, current: Column, spec: DimensionSpec) -> Column:
+    """A key's days, in order, as the changes they make: each with its ``start_dt`` and the rows that were new.
 
+    ``days`` holds structs of ``start_dt`` and that day's distinct rows, ``current`` the tracked values of the open
+    versions. A day with one new row makes it the only current one; a day with several changes nothing.
+    """
+    def tracked(row: Column) -> Column:
+        return F.struct(*[row[c].alias(c) for c in spec.tracked])
+
+    def step(state: Column, day: Column) -> Column:
+        new = F.filter(day["rows"], lambda row: ~F.exists(state["current"], lambda known: known.eqNullSafe(tracked(row))))
+        seen = F.struct(day["start_dt"].alias("start_dt"), new.alias("rows"))
+        return F.struct(
+            F.when(F.size(new) == 1, F.transform(new, tracked)).otherwise(state["current"]).alias("current"),
+            F.when(F.size(new) > 0, F.concat(state["found"], F.array(seen))).otherwise(state["found"]).alias("found"),
+        )
 
-def _make_fold(spec: DimensionSpec):
-    cols = spec.columns
-    tracked = list(spec.tracked)
-    key = spec.key
-
-    def fold(pdf):
-        import pandas as pd
-
-        opening = pdf[pdf["_origin"] == "open"]
-        state = {tuple(r) for r in opening[tracked].itertuples(index=False, name=None)}
-        staged = pdf[pdf["_origin"] == "staged"].sort_values("start_dt", kind="stable")
-        out = []
-        for start, day in staged.groupby("start_dt", sort=True):
-            rows = day[cols].drop_duplicates()
-            new = [r for r in rows.itertuples(index=False, name=None) if tuple(r[cols.index(c)] for c in tracked) not in state]
-            if len(new) >= 2:
-                out.append(tuple([new[0][0]] + [None] * (len(cols) - 1) + [start, "conflict", len(new)]))
-            elif len(new) == 1:
-                row = new[0]
-                out.append(tuple(list(row) + [start, "change", 1]))
-                state = {tuple(row[cols.index(c)] for c in tracked)}
-        if not out:
-            return pd.DataFrame({c: pd.Series(dtype="object") for c in cols + ["start_dt", "kind", "versions"]})
-        frame = pd.DataFrame(out, columns=cols + ["start_dt", "kind", "versions"])
-        frame[key] = frame[key].astype(object)
-        return frame
-
-    return fold
+    nothing = F.filter(days, lambda day: F.lit(False))
+    return F.aggregate(days, F.struct(current.alias("current"), nothing.alias("found")), step, lambda state: state["found"])
 
 
 def rebuild_current(hist: DataFrame, staged_days: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
     """History after all days, where a staged row is a change if it differs from every open version.
 
     A return to an earlier value is a new version.  A day that stages two or more
-    changes for one key is refused for that key and recorded as a conflict.  The
-    per-key fold is sequential over days, so it runs grouped by key: each group
-    holds one key's staged rows of the month and its opening open versions.
+    changes for one key is refused for that key and recorded as a conflict.  Each
+    day depends on the one before, so a key's distinct staged rows, a few for each
+    day, are gathered in one sorted array and folded there.
     Returns (versions with activity columns, conflicts).
     """
-    opening = hist.where(is_open("end_dt")).select(*spec.columns).withColumn("start_dt", F.lit(None).cast("timestamp_ntz"))
-    keys = staged_days.select(spec.key).distinct()
-    rows = opening.join(keys, spec.key, "left_semi").withColumn("_origin", F.lit("open")).unionByName(
-        staged_days.select(*spec.columns, "start_dt").withColumn("_origin", F.lit("staged"))
+    opening = hist.where(is_open("end_dt")).groupBy(spec.key).agg(F.collect_set(F.struct(*spec.tracked)).alias("current"))
+    days = staged_days.groupBy(spec.key, "start_dt").agg(F.collect_set(F.struct(*spec.columns)).alias("rows"))
+    days = days.groupBy(spec.key).agg(F.sort_array(F.collect_list(F.struct("start_dt", "rows"))).alias("days"))
+    none = F.transform(F.filter(F.col("days")[0]["rows"], lambda row: F.lit(False)), lambda row: F.struct(*[row[c].alias(c) for c in spec.tracked]))
+    found = days.join(opening, spec.key, "left").select(
+        spec.key, F.explode(_folded(F.col("days"), F.coalesce("current", none), spec)).alias("day")
     )
-    folded = rows.groupBy(spec.key).applyInPandas(_make_fold(spec), _fold_schema(spec))
-    change_set = folded.where(F.col("kind") == "change").select(*spec.columns, "start_dt")
-    conflicts = folded.where(F.col("kind") == "conflict").select(
-        F.col(spec.key).alias("business_key"), F.to_date(F.col("start_dt") - F.expr("interval 1 day")).alias("business_date"), "versions"
+    one = F.size("day.rows") == 1
+    change_set = found.where(one).select(F.col("day.rows")[0].alias("row"), "day.start_dt").select("row.*", "start_dt")
+    conflicts = found.where(~one).select(
+        F.col(spec.key).alias("business_key"),
+        F.to_date(F.col("day.start_dt") - F.expr("interval 1 day")).alias("business_date"),
+        F.size("day.rows").cast("long").alias("versions"),
     )
     return _finish(hist, change_set, spec), conflicts
 

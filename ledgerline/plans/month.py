@@ -95,6 +95,11 @@ class Month:
         return tables.read_history(self.spark, self.root, dimension)
 
     # -- loading -----------------------------------------------------------
+    @property
+    def loaded_feed(self) -> DataFrame:
+        """Feed rows that loads up to the last day can hold; the bound reaches the scan."""
+        return self.feed if self.last_day is None else self.feed.where(F.col("date") < ntz(load_ts(self.last_day)))
+
     @cached_property
     def discovery(self) -> DataFrame:
         found = landing.discover(self.landed)
@@ -111,12 +116,12 @@ class Month:
     @cached_property
     def accepted_files(self) -> DataFrame:
         """Loadable files that are not refused; found once and written, as every load starts from this short list."""
-        return materialize(self.spark, landing.accepted_files(self.feed, self.discovery), "accepted_files")
+        return materialize(self.spark, landing.accepted_files(self.loaded_feed, self.discovery), "accepted_files")
 
     @cached_property
     def accepted(self) -> DataFrame:
         """Accepted day rows (a plan; jobs that reuse them go through ``warehouse``)."""
-        return landing.accepted_day_rows(self.feed, self.accepted_files)
+        return landing.accepted_day_rows(self.loaded_feed, self.accepted_files)
 
     @cached_property
     def fact_with_files(self) -> DataFrame:
@@ -176,6 +181,17 @@ class Month:
             clients=versions["clients"],
         )
 
+    def warehouse_after(self, day, lookback_seconds: int = 0) -> Warehouse:
+        """What the loads up to ``day`` leave, for a report of that day alone.
+
+        The fact holds the day and the given time before it. Histories are plans: only those that a report joins are
+        built, from their own columns of the feed up to the day. Current versions are the open ones.
+        """
+        month = self.through(day)
+        start = dt.datetime.combine(as_date(day), dt.time()) - dt.timedelta(seconds=lookback_seconds)
+        rows = landing.accepted_day_rows(month.loaded_feed.where(F.col("date") >= ntz(start)), month.accepted_files)
+        return Warehouse(landing.fact_rows(rows).drop("file_name"), *map(month.versions, ("terminals", "cards", "accounts", "clients")))
+
     def warehouse(self) -> Warehouse:
         """The fact and the rebuilt histories (with activity columns), as a fresh holder."""
         w = self._warehouse

@@ -18,18 +18,10 @@ from ledgerline.plans.oracle import MONTH_CTES, OPEN_CTES, rebuild_ctes
 from ledgerline.schemas import DECLINED, REPORT_COLUMNS
 
 
-def _upto(m: Month, day) -> Warehouse:
-    """Warehouse as the daily loads leave it after ``day``: fact up to the day, versions with activity."""
-    wh = m.warehouse()
-    wh.fact = wh.fact.where(F.col("trans_day") <= F.lit(as_date(day)))
-    return wh
-
-
 def fraud_expired_passport(spark: SparkSession, root: str, day=DEFAULT_DAY, grace_days: int = 0) -> DataFrame:
     """Rule 1 for one business day."""
-    m = Month(spark, root)
-    wh = _upto(m, day)
-    return rules.expired_passport(rules.daily_scope(wh.fact, [as_date(day)]), wh, grace_days=grace_days).select(*REPORT_COLUMNS)
+    wh = Month(spark, root).warehouse_after(day)
+    return rules.expired_passport(rules.daily_scope(wh.fact, day), wh, as_of=None, grace_days=grace_days).select(*REPORT_COLUMNS)
 
 
 def fraud_expired_passport_grace(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -39,17 +31,14 @@ def fraud_expired_passport_grace(spark: SparkSession, root: str, day=DEFAULT_DAY
 
 def fraud_expired_account(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
     """Rule 2 for one business day."""
-    m = Month(spark, root)
-    wh = _upto(m, day)
-    return rules.expired_account(rules.daily_scope(wh.fact, [as_date(day)]), wh).select(*REPORT_COLUMNS)
+    wh = Month(spark, root).warehouse_after(day)
+    return rules.expired_account(rules.daily_scope(wh.fact, day), wh, as_of=None).select(*REPORT_COLUMNS)
 
 
 def fraud_city_hop(spark: SparkSession, root: str, day=DEFAULT_DAY, clip: bool = False) -> DataFrame:
     """Rule 3 for one business day; ``clip`` keeps only hits dated on the day, with an inclusive look-back."""
-    m = Month(spark, root)
-    wh = _upto(m, day)
-    scoped = rules.daily_scope(wh.fact, [as_date(day)], rules.CITY_HOP_SECONDS, inclusive=clip)
-    out = rules.city_hop(scoped, wh)
+    wh = Month(spark, root).warehouse_after(day, rules.CITY_HOP_SECONDS)
+    out = rules.city_hop(rules.daily_scope(wh.fact, day, rules.CITY_HOP_SECONDS, inclusive=clip), wh, as_of=None)
     return (rules.on_report_day(out) if clip else out).select(*REPORT_COLUMNS)
 
 
@@ -59,10 +48,8 @@ def fraud_city_hop_clipped(spark: SparkSession, root: str, day=DEFAULT_DAY) -> D
 
 def fraud_amount_probing(spark: SparkSession, root: str, day=DEFAULT_DAY, clip: bool = False) -> DataFrame:
     """Rule 4 for one business day; ``clip`` keeps only successes dated on the day, with an inclusive look-back."""
-    m = Month(spark, root)
-    wh = _upto(m, day)
-    scoped = rules.daily_scope(wh.fact, [as_date(day)], rules.PROBING_SPAN_SECONDS, inclusive=clip)
-    out = rules.amount_probing(scoped, wh)
+    wh = Month(spark, root).warehouse_after(day, rules.PROBING_SPAN_SECONDS)
+    out = rules.amount_probing(rules.daily_scope(wh.fact, day, rules.PROBING_SPAN_SECONDS, inclusive=clip), wh, as_of=None)
     return (rules.on_report_day(out) if clip else out).select(*REPORT_COLUMNS)
 
 
