@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import at_midnight, full_name, ntz
+from ledgerline.functions import at_midnight, full_name, ntz, shift_seconds
 from ledgerline.operators.owners import link, owner_chain, owner_from_account
 from ledgerline.operators.sequence import bucketed
 from ledgerline.schemas import DECLINED, SUCCESS
@@ -57,7 +57,7 @@ def daily_scope(fact: DataFrame, days, lookback_seconds: int = 0, inclusive: boo
     own = fact.where(F.col("trans_day").isin(days)).withColumn("report_day", F.col("trans_day"))
     if lookback_seconds:
         nxt = F.date_add("trans_day", 1)
-        bound = at_midnight(nxt) - F.make_dt_interval(secs=F.lit(lookback_seconds))
+        bound = shift_seconds(at_midnight(nxt), -lookback_seconds)
         after = F.col("trans_date") >= bound if inclusive else F.col("trans_date") > bound
         prev_days = [d - dt.timedelta(days=1) for d in days]
         tail = fact.where(F.col("trans_day").isin(prev_days) & nxt.isin(days) & after).withColumn("report_day", nxt)
@@ -69,7 +69,7 @@ def range_scope(fact: DataFrame, first, last, lookback_seconds: int = 0) -> Data
     """Rows one range run sees: days first..last, or all rows after first minus the look-back."""
     first, last = _days(first)[0], _days(last)[0]
     if lookback_seconds:
-        bound = ntz(first) - F.make_dt_interval(secs=F.lit(lookback_seconds))
+        bound = shift_seconds(ntz(first), -lookback_seconds)
         rows = fact.where((F.col("trans_day") >= F.lit(first - dt.timedelta(days=1))) & (F.col("trans_date") > bound))
     else:
         rows = fact.where(F.col("trans_day").between(F.lit(first), F.lit(last)))

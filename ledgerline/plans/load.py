@@ -164,11 +164,6 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_load_rows(m: Month, day) -> DataFrame:
-    """Fact rows one day's accepted files contribute: distinct per file, trans_day = day."""
-    return m.fact.where(F.col("trans_day") == F.lit(as_date(day)))
-
-
 def rejected_files(m: Month) -> DataFrame:
     """Loadable files refused for blank blocking cells, and names that can never load."""
     refused = landing.refused_files(m.feed, m.discovery).withColumn("reason", F.lit(BLANK_CELL))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import history, load, reports
+from ledgerline.plans import history, investigations, load, reports
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -52,6 +52,8 @@ CASES = {
     "fraud_amount_probing": (reports.fraud_amount_probing, reports.FRAUD_AMOUNT_PROBING_SQL),
     "fraud_amount_probing_clipped": (reports.fraud_amount_probing_clipped, reports.FRAUD_AMOUNT_PROBING_CLIPPED_SQL),
     "fraud_report_range": (reports.fraud_report_range, reports.FRAUD_REPORT_RANGE_SQL),
+    "compromised_terminals": (investigations.compromised_terminals, investigations.COMPROMISED_TERMINALS_SQL),
+    "rule_threshold_backtest": (investigations.rule_threshold_backtest, investigations.RULE_THRESHOLD_BACKTEST_SQL),
     "owner_as_of_transaction": (reports.owner_as_of_transaction_rows, reports.OWNER_AS_OF_TRANSACTION_SQL),
 }
 
