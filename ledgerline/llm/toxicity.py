@@ -2,8 +2,8 @@
 
 A lexicon turns words into the symbols of a small grammar: insults, threats, targets, negations, verbs of
 reported speech, and clause ends. Three transducers then read each clause from left to right and are composed
-into one: aimed insults weigh more than loose ones, negated and reported ones less. What a text's clauses weigh
-together becomes a probability.
+into one: aimed insults weigh more than loose ones, negated and reported ones less. A clause weighs as much as its
+strongest match, however many words of it insult; what a text's clauses weigh together becomes a probability.
 
 The word lists for targets, negation and speech are fixed. Common insults are given; which further words and word
 beginnings insult is learned from labelled texts, and so is the curve from weight to probability.
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import tables
-from ledgerline.llm.words import BY_SYMBOL, Words, find_words, phrase_hashes, pieces
+from ledgerline.llm.words import BY_SYMBOL, Words, find_words, mix, phrase_hashes, pieces
+from ledgerline.plans.month import materialize
 
 #: English, German, French and Spanish words of the grammar.
 LISTS = {
@@ -32,7 +33,14 @@ LISTS = {
 }
 #: Insults known before any label is read.
 INSULTS = "idiot moron stupid loser scum trash pathetic disgusting worthless clown idioten dummkopf abschaum connard imbécile idiota estúpido basura"
-PREFIXES = (5, 7)  # bytes of a word's beginning that can insult whatever follows
+#: Bytes of a word's beginning that can insult whatever follows.
+SHORTEST, LONGEST = 4, 12
+#: How surely a word stands in toxic texts more often than by chance, as a log-likelihood ratio. It leaves less than one
+#: accident among ten million words, and with the sample in full is reached by a word in ten toxic texts and no other.
+SURE = 17.0
+#: How many times as frequent in toxic texts an insult has to be.
+RATIO = 100.0
+OTHERS = 5  # other texts in the sample for each toxic one
 
 #: A transducer: in a state, a symbol is written as another one, and the next state follows.
 #: What is not listed is copied and leaves the state as it is.
@@ -64,7 +72,7 @@ GRAMMAR = compose(compose(AIM, NEGATE), REPORT)
 
 @dataclass
 class ToxicityModel:
-    """Learned insults (word hashes, and word beginnings as numbers) with their weights, and the curve."""
+    """Learned insults (hashes of words and of word beginnings) with their weights, and the curve."""
 
     words: dict[int, float]
     beginnings: dict[int, float]
@@ -73,14 +81,16 @@ class ToxicityModel:
     symbols: dict[int, str] = field(default_factory=lambda: {int(h): kind for kind, text in LISTS.items() for h in phrase_hashes(text)})
 
 
-def beginnings(words: Words, size: int) -> np.ndarray:
-    """The first ``size`` bytes of each word as a number, with A-Z as a-z; 0 for words that aren't longer."""
-    padded = np.concatenate([words.data, np.zeros(size, np.uint8)])
-    out = np.full(len(words.starts), size, np.uint64)
-    for k in range(size):
+def beginnings(words: Words) -> Iterator[np.ndarray]:
+    """For each length a hash of every word's beginning, with A-Z as a-z; 0 for words that aren't longer."""
+    padded = np.concatenate([words.data, np.zeros(LONGEST, np.uint8)])
+    length = words.ends - words.starts
+    out = np.zeros(len(words.starts), np.uint64)
+    for k in range(LONGEST):
         byte = padded[words.starts + k]
-        out = (out << np.uint64(8)) | np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint64)
-    return np.where(words.ends - words.starts > size, out, np.uint64(0))
+        out = mix(out + np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint64) + np.uint64(1))
+        if k + 1 >= SHORTEST:
+            yield np.where(length > k + 1, out, np.uint64(0))
 
 
 def _known(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -96,10 +106,12 @@ def _weigh(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
     for batch in batches:
         for part, data, at in pieces(batch):
             words = find_words(data, at, BY_SYMBOL)
-            begun = {size: beginnings(words, size) for size in PREFIXES}
             bad = _known(words.hashes, insults)
-            for keys in begun.values():
-                bad |= _known(keys, starts)
+            own = {int(i): model.words[int(words.hashes[i])] for i in np.flatnonzero(bad)}
+            for keys in beginnings(words) if len(starts) else ():
+                begun = _known(keys, starts)
+                own |= {int(i): max(own.get(int(i), 0.0), model.beginnings[int(keys[i])]) for i in np.flatnonzero(begun)}
+                bad |= begun
             threats = np.array([h for h, kind in model.symbols.items() if kind == "threat"], np.uint64)
             strong = bad | np.isin(words.hashes, threats)
             owner = np.searchsorted(words.first, np.flatnonzero(strong), side="right") - 1
@@ -109,62 +121,87 @@ def _weigh(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
                 begin, end = at[doc], at[doc + 1]
                 ends = begin + np.flatnonzero(np.isin(data[begin:end], np.frombuffer(b".!?;\n", np.uint8)))
                 marked = a + np.flatnonzero(bad[a:b] | _known(words.hashes[a:b], others))
-                state, clause, matched = "", -1, -1
-                for i, stop in zip(marked, np.searchsorted(ends, words.starts[marked])):
+                state, clause, strongest = "", -1, {}
+                for i, stop in zip(marked.tolist(), np.searchsorted(ends, words.starts[marked]).tolist()):
                     if stop != clause:
                         state, clause = GRAMMAR.get((state, "end"), ("end", state))[1], stop
-                    word = int(words.hashes[i])
-                    symbol = "insult" if bad[i] else model.symbols[word]
+                    symbol = "insult" if bad[i] else model.symbols[int(words.hashes[i])]
                     written, state = GRAMMAR.get((state, symbol), (symbol, state))
                     if gain := WEIGHTS.get(written, 0.0):
-                        own = [model.words.get(word, 0.0), *(model.beginnings.get(int(k[i]), 0.0) for k in begun.values())]
-                        weight[doc] += gain * (max(own) if bad[i] else 1.0)
-                        clauses[doc] += clause != matched
-                        matched = clause
+                        strongest[clause] = max(strongest.get(clause, 0.0), gain * own.get(i, 1.0))
+                weight[doc], clauses[doc] = sum(strongest.values()), len(strongest)
             keep = [c for c in part.schema.names if c != "text"]
             yield pa.record_batch([*(part.column(c) for c in keep), pa.array(weight), pa.array(clauses)], names=[*keep, "weight", "n_clauses"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts of a batch each word and word beginning stands."""
+def _count(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, among: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word stands, or each beginning of words that aren't ``known``, if these are given.
+
+    ``among`` limits the answer to these keys. Both are sorted.
+    """
     for batch in batches:
         for part, data, at in pieces(batch, size=1 << 21):
             words = find_words(data, at, BY_SYMBOL)
-            toxic = part.column("toxic").to_numpy().astype(np.int64)
             owner = np.repeat(np.arange(part.num_rows), words.counts)
-            for whole, keys in ((True, words.hashes), *((False, beginnings(words, size)) for size in PREFIXES)):
-                order = np.lexsort((owner, keys))
-                k, o = keys[order], owner[order]
+            fresh = None if known is None else ~_known(words.hashes, known)
+            for keys in [words.hashes] if known is None else beginnings(words):
+                here = np.ones(len(keys), bool) if known is None else fresh & (keys != 0)
+                if among is not None:
+                    here &= _known(keys, among)
+                k, o = keys[here], owner[here]
+                order = np.lexsort((o, k))
+                k, o = k[order], o[order]
                 new = np.ones(len(k), bool)
                 new[1:] = (k[1:] != k[:-1]) | (o[1:] != o[:-1])
-                found, place = np.unique(k[new], return_inverse=True)
-                bad = np.bincount(place, weights=toxic[o[new]], minlength=len(found)).astype(np.int64)
-                total = np.bincount(place, minlength=len(found)).astype(np.int64)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(np.full(len(found), whole)), pa.array(bad), pa.array(total - bad)], names=["key", "whole", "bad", "good"])
+                found, n = np.unique(k[new], return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
+
+
+def _learned(sample: DataFrame, texts: dict[int, int], known: np.ndarray | None) -> dict[int, float]:
+    """Words, or beginnings of words that aren't ``known``, that mark toxic texts, with their weights; ``texts`` of each kind."""
+    def counted(kind: int, among: np.ndarray | None = None) -> dict[int, int]:
+        counts = sample.where(F.col("toxic") == kind).select("text").mapInArrow(partial(_count, known=known, among=among), "key long, n long")
+        enough = F.col("n") * float(-np.log(chance)) > (SURE if among is None else 0.0)
+        return {r.key: r.n for r in counts.groupBy("key").agg(F.sum("n").alias("n")).where(enough).collect()}
+
+    # Few words stand in enough toxic texts; only these are looked for in the others.
+    chance = texts[1] / (texts[0] + texts[1])
+    bad = counted(1)
+    good = counted(0, np.sort(np.array(list(bad), np.int64).view(np.uint64)))
+    out = {}
+    for key, b in bad.items():
+        g = good.get(key, 0)
+        sure = b * np.log(b / (b + g) / chance) + (g * np.log(g / (b + g) / (1 - chance)) if g else 0.0)
+        weight = np.log(b / texts[1] / ((g + 0.5) / texts[0]))
+        if sure > SURE and weight > np.log(RATIO):
+            out[key & (1 << 64) - 1] = float(weight)
+    return out
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str = "text", toxic: str = "toxic", per_class: int = 4000) -> ToxicityModel:
-    """Learn insults and the curve from up to ``per_class`` toxic and as many other labelled texts.
+    """Learn insults and the curve from up to ``per_class`` toxic and five times as many other labelled texts.
 
-    The sample is the same in every run. A word or beginning counts as an insult when it stands in at least four
-    sampled toxic texts and is over a hundred times as frequent there. Without labels of both kinds only common insults count. At most 20,000 such entries are kept.
+    The sample is the same in every run, and equal texts in it count once. A word, or a beginning of words, counts as an
+    insult when it is at least a hundred times as frequent in toxic texts, and surely not by chance: ten toxic texts with
+    it are enough if no other has it. Without labels of both kinds only common insults count.
     """
     spark = texts.sparkSession
     known = labels.where(F.col(toxic).isNotNull() & F.col(ident).isNotNull()).select(F.col(ident).alias("id"), (F.col(toxic) > 0).cast("int").alias("toxic"))
-    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
+    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(per_class * (1 if k else OTHERS)) for k in (0, 1)]
     rows = [tuple(r) for part in picked for r in part.collect()]
-    n = [sum(t == k for _, t in rows) for k in (0, 1)]
     insults = {int(h): 3.0 for h in phrase_hashes(INSULTS)}
-    if not all(n):
+    if len({t for _, t in rows}) < 2:
         return ToxicityModel(insults, {})
     share_toxic = known.agg(F.avg("toxic")).first()[0]
     sample = spark.createDataFrame(rows, "id long, toxic int")  # of bounded size, so it may be broadcast
-    sample = texts.select(F.col(ident).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id").select("text", "toxic")
-    counts = sample.mapInArrow(_count, "key long, whole boolean, bad long, good long").where("key != 0")
-    ratio = F.sum("bad") / n[1] / ((F.sum("good") + 0.5) / n[0])
-    found = counts.groupBy("key", "whole").agg(F.sum("bad").alias("bad"), F.log(ratio).alias("weight")).where(f"bad >= 4 AND weight > {np.log(100)}")
-    entries = found.orderBy(F.desc("bad"), "key").limit(20_000).collect()
-    model = ToxicityModel(*(common | {r.key & (1 << 64) - 1: r.weight for r in entries if r.whole == whole} for whole, common in ((True, insults), (False, {}))))
+    sample = texts.select(F.col(ident).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
+    sample = materialize(spark, sample.select("text", "toxic").dropDuplicates(), "toxicity_sample")
+    n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return ToxicityModel(insults, {})
+
+    # Common insults say nothing about other words that begin alike, as "trash" and "trashcan" do.
+    model = ToxicityModel(insults | _learned(sample, n, None), _learned(sample, n, np.array(sorted(insults), np.uint64)))
     weighed = sample.mapInArrow(partial(_weigh, model=model), "toxic int, weight double, n_clauses long").select("toxic", "weight").collect()
     x, y = np.log1p([r.weight for r in weighed]), np.array([r.toxic for r in weighed], float)
     share = np.where(y == 1, share_toxic / max(y.sum(), 1), (1 - share_toxic) / max((1 - y).sum(), 1))

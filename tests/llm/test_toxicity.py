@@ -43,6 +43,22 @@ def test_held_out_labels_and_clauses(spark):
     assert score[1003] < score[1002] == score[1004]
 
 
+def test_rare_insults_are_learned_and_clauses_count_once(spark):
+    # Made-up texts: twelve toxic ones share a word that no list has, and twelve others words that begin alike.
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choices([f"word{k}" for k in range(200)], k=30)), 0) for i in range(6000)]
+    for i in range(1200):
+        rare = "Grubnik" if i < 12 else "vexmorra" + pick.choice("abcdefgh") * 3 if i < 24 else "idiot"
+        rows.append((10_000 + i, " ".join(pick.choices([f"word{k}" for k in range(200)], k=30)) + f" {rare}.", 1))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.select("doc_id", "toxic"))
+    texts = ["Some word1 grubnik here.", "Vexmorrazz!", "Some word1 here.", "You idiot.", "You idiot, idiot, idiot.", "You idiot. Idiot."]
+    found = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    score = [r.score for r in sorted(found)]
+    assert min(score[0], score[1]) >= 0.3 > score[2]
+    assert score[3] == score[4] < score[5]
+
+
 def test_without_labels(spark):
     table = spark.createDataFrame([(1, "you moron", "x"), (1, "you moron", "x"), (None, "fine day", "x")], "doc_id long, text string, weight string")
     model = fit_toxicity(table, spark.createDataFrame([], "doc_id long, toxic int"))
