@@ -12,6 +12,8 @@ Layout under one warehouse folder::
     archive/                       files archived after their day was fully written
     rejected/                      files refused whole, and names that can never load
     withdrawn/                     files taken back after they were loaded
+    erased/                        clients whose personal data was erased and must not come back
+    set_aside/                     feed rows that a restatement could not place, with the reason
 
 Every write either replaces a whole folder or appends a row after the data it
 describes is complete, so a run that stops part-way can simply be run again:
@@ -96,7 +98,7 @@ class Store:
 
     # -- staging -----------------------------------------------------------
     def write_staging(self, dimension: str, staged: DataFrame) -> None:
-        staged.write.mode("overwrite").parquet(f"{self.path}/staging/{dimension}")
+        self.allowed(dimension, staged).write.mode("overwrite").parquet(f"{self.path}/staging/{dimension}")
 
     def staging(self, dimension: str) -> DataFrame:
         spec = schemas.DIMENSIONS[dimension]
@@ -124,7 +126,7 @@ class Store:
             raise FileNotFoundError(f"no published {dimension} history in {self.path}")
         if before is not None:
             v = (self.snapshot_before(dimension, before) or (v, None))[0]
-        return self.spark.read.schema(spec.history_schema()).parquet(f"{self.path}/history/{dimension}/v={v}")
+        return self.allowed(dimension, self.spark.read.schema(spec.history_schema()).parquet(f"{self.path}/history/{dimension}/v={v}"))
 
     def snapshot_before(self, dimension: str, day) -> tuple[int, dt.date] | None:
         """Version and date of the newest snapshot that holds every load before ``day`` up to its date, and no later one.
@@ -142,7 +144,7 @@ class Store:
         """Write a complete snapshot as the next version, then publish it."""
         spec = schemas.DIMENSIONS[dimension]
         v = (self.latest_version(dimension) or 0) + 1
-        scd2.history_columns(hist, spec).repartition(spec.key).write.mode("overwrite").parquet(
+        scd2.history_columns(self.allowed(dimension, hist), spec).repartition(spec.key).write.mode("overwrite").parquet(
             f"{self.path}/history/{dimension}/v={v}"
         )
         self.publish(dimension, v, day)
@@ -211,6 +213,20 @@ class Store:
         schema = "file_name string"
         return self.spark.read.schema(schema).parquet(f"{self.path}/withdrawn") if self._exists("withdrawn") else self.spark.createDataFrame([], schema)
 
+    def record_erased(self, clients: DataFrame) -> None:
+        """Log clients (client_id) whose data no later load may bring back."""
+        self._append_new("erased", clients.select("client_id"))
+
+    def allowed(self, dimension: str, rows: DataFrame) -> DataFrame:
+        """Rows of a dimension without those of erased clients."""
+        if dimension != "clients" or not self._exists("erased"):
+            return rows
+        return rows.join(self.spark.read.schema("client_id string").parquet(f"{self.path}/erased"), "client_id", "left_anti").select(*rows.columns)
+
+    def record_set_aside(self, rows: DataFrame) -> None:
+        """Write feed rows that belong to no loaded day, with the reason."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/set_aside")
+
     def record_refused(self, files: DataFrame) -> None:
         """Log files that were not loaded, with the reason."""
         self._append_new("rejected", files.select("file_name", "reason"))
@@ -249,14 +265,14 @@ def bootstrap(store: Store, month: Month, through=None) -> list[dt.date]:
             store.publish_history(d, month.history(d), dt.date.min)
         return days
     m = month.through(days[-1])
-    _load_days(store, m.accepted, {d: month.history(d) for d in DIMENSIONS}, days)
+    load_days(store, m.accepted, {d: month.history(d) for d in DIMENSIONS}, days)
     store.record_refused(rejected_files(m))
     store.archive(m.accepted_files)
     store.record_load(m.accepted_files)
     return days
 
 
-def _load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame], days: list[dt.date]) -> None:
+def load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame], days: list[dt.date]) -> None:
     """Write the fact, the histories that follow from ``opening``, and each day's report against its own state."""
     def left_over(held: DataFrame, column: str, written: DataFrame) -> list[dt.date]:
         """Days whose partition holds rows of an earlier load, as a partition is only replaced when it gets rows."""
@@ -271,7 +287,7 @@ def _load_days(store: Store, accepted: DataFrame, opening: dict[str, DataFrame],
     for d in DIMENSIONS:
         spec = schemas.DIMENSIONS[d]
         path = f"{store.path}/history/{d}/v={(store.latest_version(d) or 0) + 1}"
-        scd2.rebuild(opening[d], scd2.stage(accepted, spec), spec).repartition(spec.key).write.mode("overwrite").parquet(path)
+        store.allowed(d, scd2.rebuild(opening[d], scd2.stage(accepted, spec), spec)).repartition(spec.key).write.mode("overwrite").parquet(path)
         versions.append((d, path))
     for d, path in versions:
         store.publish(d, int(path.rsplit("=", 1)[1]), days[-1], since=days[0])
@@ -295,7 +311,7 @@ def advance(store: Store, month: Month, day_files: dict) -> None:
     days = sorted(day_files)
     listed = store.spark.createDataFrame([(f, d) for d in days for f in day_files[d]], ARCHIVE_SCHEMA)
     accepted = month.accepted.join(listed.select("file_name"), "file_name", "left_semi")
-    _load_days(store, accepted, {d: store.history(d, before=days[0]) for d in DIMENSIONS}, days)
+    load_days(store, accepted, {d: store.history(d, before=days[0]) for d in DIMENSIONS}, days)
     loaded = listed.join(month.accepted_files.select("file_name"), "file_name", "left_semi")
     store.record_refused(listed.join(loaded.select("file_name"), "file_name", "left_anti").withColumn("reason", F.lit(BLANK_CELL)))
     store.archive(loaded)
@@ -314,7 +330,7 @@ def reload_days(store: Store, month: Month, days: list[dt.date]) -> None:
     for day in sorted(set(days) - set(later)):
         store.clear_day(day)
     if later:
-        _load_days(store, month.accepted.where(F.col("business_date").isin(later)), opening, later)
+        load_days(store, month.accepted.where(F.col("business_date").isin(later)), opening, later)
     else:
         for d in DIMENSIONS:
             store.publish_history(d, opening[d], days[0])

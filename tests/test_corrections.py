@@ -16,6 +16,7 @@ from ledgerline.plans import corrections, exports, reports
 from ledgerline.plans.load import read_fact, write_fact
 from ledgerline.plans.month import Month, work_dir
 from ledgerline.plans.warehouse import Store, bootstrap, daily_run, report_for
+from ledgerline.sources import landing
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -138,3 +139,55 @@ def test_withdrawn_files_leave_no_trace(spark):
     corrections.withdraw(store, month, [*names, "never landed.xlsx"])
     assert state(store) == state(clean)
     assert {r.file_name for r in store.withdrawn().collect()} == set(names)
+
+
+def test_restated_fact_and_changed_hits(spark):
+    month, store = Month(spark, data_dir("sf0.001")), Store(spark, work_dir(spark, "test_restated"))
+    corrections.restate(month, store)
+    loadable = {r.file_name: r.business_date for r in month.discovery.where("status = 'ok'").collect()}
+    expected = set()
+    for r in month.feed.collect():
+        if r.file_name in loadable and all(r[c] is not None for c in schemas.BLOCKING_COLUMNS) and r.date.date() in loadable.values():
+            expected.add(tuple((r[c] or "") if c in schemas.TEXT_COLUMNS else r[c] for c, _ in schemas.FACT_MAPPING))
+    found = [tuple(r) for r in store.fact().select(*schemas.FACT_COLUMNS).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    report = store.report()
+    assert corrections.changed_hits(report, report).isEmpty()
+    one = report.limit(1)
+    assert [(r.published, r.corrected) for r in corrections.changed_hits(report.subtract(one), report.distinct()).collect()] == [(0, 1)]
+
+
+def test_a_clean_month_restates_to_itself(spark):
+    class CleanMonth(Month):
+        """The month with only the rows that daily loads accept."""
+
+        @property
+        def feed(self):
+            known = Month(self.spark, self.root)
+            return landing.accepted_day_rows(known.feed, known.accepted_files).drop("business_date").dropDuplicates([source for source, _ in schemas.FACT_MAPPING])
+
+    month = CleanMonth(spark, data_dir("sf0.001"))
+    stores = [Store(spark, work_dir(spark, f"test_clean_{k}")) for k in "ab"]
+    bootstrap(stores[0], month)
+    corrections.restate(month, stores[1])
+    assert not stores[0].report().isEmpty()
+    assert corrections.changed_hits(stores[0].report(), stores[1].report()).isEmpty()
+
+
+def test_erased_clients_stay_erased(spark):
+    month, store = Month(spark, data_dir("sf0.001")), Store(spark, work_dir(spark, "test_erasure"))
+    bootstrap(store, month, through="2025-09-20")
+    history, report = store.history("clients").collect(), [tuple(r) for r in store.report().collect()]
+    hit = {r[1] for r in report}
+    erased = {r.client_id for r in history if r.passport_num in hit and r.client_id[-1] in "13579"}
+    people = {(r.passport_num, f"{r.last_name} {r.first_name} {r.patronymic}", r.phone) for r in history if r.client_id in erased}
+    expected = sorted(((r[0], "", "", "", *r[4:]) if r[1:4] in people else r for r in report), key=repr)
+    assert erased and expected != sorted(report, key=repr)
+    ids = spark.createDataFrame([(i,) for i in [*erased, "unknown"]], "client_id string")
+    for _ in range(2):
+        corrections.erase_clients(store, ids)
+        assert sorted((tuple(r) for r in store.report().collect()), key=repr) == expected
+        assert sorted(map(repr, store.history("clients").collect())) == sorted(repr(r) for r in history if r.client_id not in erased)
+    daily_run(store, month, "2025-09-21")
+    assert not erased & {r.client_id for r in store.history("clients").collect()}
+    assert not erased & {r.client_id for r in store.staging("clients").collect()}
