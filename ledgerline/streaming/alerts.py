@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline import schemas
 from ledgerline.functions import is_open
-from ledgerline.schemas import DECLINED, SUCCESS
+from ledgerline.operators import rules
+from ledgerline.plans.month import materialize
+from ledgerline.schemas import DECLINED
 
 FEED_ARRIVAL_SCHEMA = T.StructType(
     schemas.FEED_SCHEMA.fields + [T.StructField("file_name", T.StringType()), T.StructField("landed_ts", T.TimestampNTZType())]
@@ -33,51 +34,82 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
     return reader.parquet(source)
 
 
-# ---------------------------------------------------------------------------
-# De-duplication.
+def _with_state(rows: DataFrame, checkpoint: str, sink: str, state: T.StructType, out: T.StructType,
+                step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], adds: bool = False) -> DataFrame:
+    """Run ``step`` on each micro-batch and the state before it; it returns the batch's results and the state after it.
+
+    The state is a table in the stream's checkpoint. It and the results are written under the batch's number and replace
+    what a stopped attempt left, so a restart repeats and loses nothing. With ``adds``, a step's results are also what
+    it adds to the state, and worked out once. Returns the results of all batches.
+    """
+    spark, kept = rows.sparkSession, f"{checkpoint}/kept"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        before = [f"{kept}/batch={n}" for n in range(-1 if adds else epoch - 1, epoch)]
+        found, after = step(batch, session.read.schema(state).parquet(*before))
+        after.select(*state.fieldNames()).write.mode("overwrite").parquet(f"{kept}/batch={epoch}")
+        found = session.read.schema(state).parquet(f"{kept}/batch={epoch}") if adds else found
+        found.select(*out.fieldNames()).write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+
+    # A first, empty batch gives the first one a state, and a stream without rows its columns.
+    spark.createDataFrame([], state).write.mode("overwrite").parquet(f"{kept}/batch=-1")
+    spark.createDataFrame([], out).write.mode("overwrite").parquet(f"{sink}/batch=-1")
+    _run(rows.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.schema(out).parquet(f"{sink}/batch=*")
+
+
+def _fields(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([schema[name] for name in names])
+
+
+def _last_rows(rows: DataFrame, key: str, order: list[str], n: int) -> DataFrame:
+    """The last ``n`` rows of each key."""
+    latest = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+    return rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= n)
 
-DEDUP_OUT = T.StructType(
-    [T.StructField(c, dict((f.name, f.dataType) for f in FEED_ARRIVAL_SCHEMA.fields)[c]) for c in DEDUP_KEY]
-    + [T.StructField("first_file", T.StringType())]
-)
 
+def _marked(batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """Kept rows and those of the batch, which alone are judged, as one run."""
+    rows = kept.withColumn("_new", F.lit(False)).unionByName(batch.select(*kept.columns, F.lit(True).alias("_new")))
+    return rows.withColumn("report_day", F.lit(0))
 
-def _make_dedup(key_cols):
-    """Per distinct row: emit it once, from the earliest-landed file of its first batch."""
 
-    def dedup(key, pdfs, state):
-        import pandas as pd
+# ---------------------------------------------------------------------------
+# De-duplication.
+
+DEDUP_OUT = T.StructType([*_fields(FEED_ARRIVAL_SCHEMA, *DEDUP_KEY), T.StructField("first_file", T.StringType())])
 
-        frames = list(pdfs)
-        if state.exists:
-            return
-        frame = pd.concat(frames, ignore_index=True).sort_values(["landed_ts", "file_name"], kind="stable")
-        state.update((True,))
-        row = {c: v for c, v in zip(key_cols, key)}
-        row["first_file"] = frame.iloc[0]["file_name"]
-        yield pd.DataFrame([row])
 
-    return dedup
+def _not_seen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's distinct rows that no batch before had, each with its earliest-landed file."""
+    first = F.min(F.struct("landed_ts", "file_name"))["file_name"].alias("first_file")
+    # A repeated row has the same date, so only rows of the batch's own days can be repeated in it.
+    days = [r[0] for r in batch.select(F.to_date("date")).distinct().collect()]
+    seen = seen.where(F.to_date("date").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in DEDUP_KEY])
+    same: Column = F.lit(True)
+    for c in DEDUP_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return batch.groupBy(*DEDUP_KEY).agg(first).join(seen, same, "left_anti")
 
 
 def feed_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files: int | None = None) -> DataFrame:
     """Emit each distinct transaction row once, with the earliest-landed file holding it.
 
     The stream holds feed rows with their file's ``landed_ts``; files arrive in
-    landing order.  State is one flag per distinct row.
+    landing order.  The state has each distinct row once.
     """
     rows = read_stream(spark, source, FEED_ARRIVAL_SCHEMA, max_files).where(F.col("trans_id").isNotNull() & F.col("date").isNotNull())
-    out = rows.groupBy(*DEDUP_KEY).applyInPandasWithState(
-        _make_dedup(list(DEDUP_KEY)), DEDUP_OUT, T.StructType([T.StructField("seen", T.BooleanType())]), "append", GroupStateTimeout.NoTimeout
-    )
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(DEDUP_OUT).parquet(sink)
 
+    def step(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found = _not_seen(batch, seen)
+        return found, found
+
+    return _with_state(rows, checkpoint, sink, DEDUP_OUT, DEDUP_OUT, step, adds=True)
 
-# ---------------------------------------------------------------------------
-# Rule 3 and rule 4 alerts: per-key state holds the last rows seen.
 
-ORDER = ["trans_date", "trans_id", "amt"]
+# ---------------------------------------------------------------------------
+# Rule 3 and rule 4 alerts: the state holds the last rows of each account or card.
 
 HOP_OUT = T.StructType(
     [
@@ -88,60 +120,32 @@ HOP_OUT = T.StructType(
         T.StructField("city", T.StringType()),
     ]
 )
+HOP_ORDER = ["trans_date", "trans_id", "amt", "card_num", "terminal", "terminal_city", "oper_result", "oper_type"]
 HOP_STATE = T.StructType(
-    [
-        T.StructField("trans_date", T.TimestampNTZType()),
-        T.StructField("trans_id", T.StringType()),
-        T.StructField("amt", T.DecimalType(18, 2)),
-        T.StructField("city", T.StringType()),
-    ]
+    [T.StructField("account_num", T.StringType()), T.StructField("terminal_city", T.StringType())]
+    + [FACT_STREAM_SCHEMA[c] for c in HOP_ORDER if c != "terminal_city"]
 )
 
 
-def _make_city_hop(order_cols, max_gap_seconds):
-    """Per account: pair each row with the previous one, carried across batches in the state."""
-
-    def city_hop(key, pdfs, state):
-        import datetime as dtm
-
-        import pandas as pd
-
-        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(order_cols, kind="stable", na_position="first")
-        prev = tuple(state.get) if state.exists else None
-        out = []
-        gap = dtm.timedelta(seconds=max_gap_seconds)
-        for r in frame.itertuples(index=False):
-            city = r.terminal_city if isinstance(r.terminal_city, str) else None
-            if prev is not None:
-                p_date, _, _, p_city = prev
-                if city is not None and p_city is not None and city != p_city and (pd.Timestamp(r.trans_date) - pd.Timestamp(p_date)) < gap:
-                    out.append((key[0], r.trans_id, pd.Timestamp(r.trans_date).to_pydatetime(), p_city, city))
-            prev = (pd.Timestamp(r.trans_date).to_pydatetime(), r.trans_id, r.amt, city)
-        if prev is not None:
-            state.update(prev)
-        if out:
-            yield pd.DataFrame(out, columns=["account_num", "trans_id", "alert_dt", "prev_city", "city"])
-
-    return city_hop
-
-
 def city_hop_alerts(spark: SparkSession, source: str, cards: DataFrame, terminals: DataFrame, checkpoint: str, sink: str,
                     max_files: int | None = None) -> DataFrame:
     """Rule 3 as a stream: consecutive transactions of an account in different cities under an hour apart.
 
     Fact rows are joined to the open card and terminal versions (static
-    tables); per account the state keeps the last row, so each alert is emitted
-    once, when its later transaction arrives.
+    tables, worked out once); per account the state keeps the last row, so each
+    alert is emitted once, when its later transaction arrives.
     """
-    fact = read_stream(spark, source, FACT_STREAM_SCHEMA, max_files)
-    open_cards = cards.where(is_open("end_dt")).select("card_num", "account_num")
+    open_cards = materialize(spark, cards.where(is_open("end_dt")).select("card_num", "account_num"), "open_cards")
     open_terms = terminals.where(is_open("end_dt")).select(F.col("terminal_id").alias("terminal"), "terminal_city")
-    rows = fact.join(open_cards, "card_num").join(open_terms, "terminal", "left")
-    out = rows.groupBy("account_num").applyInPandasWithState(
-        _make_city_hop(["trans_date", "trans_id", "amt", "card_num", "terminal", "terminal_city", "oper_result", "oper_type"], 3600),
-        HOP_OUT, HOP_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(HOP_OUT).parquet(sink)
+    open_terms = materialize(spark, open_terms, "open_terminals")
+
+    def step(batch: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = batch.join(open_cards, "card_num").join(open_terms, "terminal", "left").select(*HOP_STATE.fieldNames())
+        rows = _marked(materialize(spark, placed, "placed_rows"), kept)
+        hits = rules.hops(rows).where("_new").select("*", F.col("trans_date").alias("alert_dt"), F.col("terminal_city").alias("city"))
+        return hits, _last_rows(rows, "account_num", HOP_ORDER, 1)
+
+    return _with_state(read_stream(spark, source, FACT_STREAM_SCHEMA, max_files), checkpoint, sink, HOP_STATE, HOP_OUT, step)
 
 
 PROBE_OUT = T.StructType(
@@ -153,57 +157,18 @@ PROBE_OUT = T.StructType(
         T.StructField("first_dt", T.TimestampNTZType()),
     ]
 )
-PROBE_STATE = T.StructType(
-    [
-        T.StructField("dates", T.ArrayType(T.TimestampNTZType())),
-        T.StructField("amts", T.ArrayType(T.DecimalType(18, 2))),
-        T.StructField("results", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _make_probing(success, declined, declines=3, span_seconds=1200):
-    """Per card: keep the last ``declines`` rows; a success after falling declines within the span is a hit."""
-
-    def probing(key, pdfs, state):
-        import datetime as dtm
-        from decimal import Decimal as Dec
-
-        import pandas as pd
-
-        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(
-            ["trans_date", "trans_id", "amt", "oper_result", "terminal", "oper_type"], kind="stable"
-        )
-        last = []
-        if state.exists:
-            d0, a0, r0 = state.get
-            last = [(pd.Timestamp(d), Dec(a) if a is not None else None, r) for d, a, r in zip(d0, a0, r0)]
-        out = []
-        span = dtm.timedelta(seconds=span_seconds)
-        for r in frame.itertuples(index=False):
-            ts = pd.Timestamp(r.trans_date)
-            if len(last) == declines and r.oper_result == success and r.amt is not None:
-                chain = list(reversed(last))
-                ok = all(x[2] == declined and x[1] is not None for x in chain)
-                if ok:
-                    amounts = [r.amt] + [x[1] for x in chain]
-                    ok = all(amounts[i] < amounts[i + 1] for i in range(len(amounts) - 1)) and ts - chain[-1][0] <= span
-                if ok:
-                    out.append((key[0], r.trans_id, ts.to_pydatetime(), r.amt, chain[-1][0].to_pydatetime()))
-            last = (last + [(ts, r.amt, r.oper_result)])[-declines:]
-        state.update(([d.to_pydatetime() for d, _, _ in last], [a for _, a, _ in last], [x for _, _, x in last]))
-        if out:
-            yield pd.DataFrame(out, columns=["card_num", "trans_id", "alert_dt", "amt", "first_dt"])
-
-    return probing
+PROBE_ORDER = ["trans_date", "trans_id", "amt", "oper_result", "terminal", "oper_type"]
+PROBE_STATE = _fields(FACT_STREAM_SCHEMA, "card_num", *PROBE_ORDER)
 
 
 def probing_alerts(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files: int | None = None) -> DataFrame:
     """Rule 4 as a stream: per card the state keeps the last three rows; a hit is emitted on its success."""
-    fact = read_stream(spark, source, FACT_STREAM_SCHEMA, max_files)
-    out = fact.groupBy("card_num").applyInPandasWithState(_make_probing(SUCCESS, DECLINED), PROBE_OUT, PROBE_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(PROBE_OUT).parquet(sink)
+    def step(batch: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = _marked(batch, kept)
+        hits = rules.probing_chains(rows).where("_new").withColumn("alert_dt", F.col("trans_date"))
+        return hits, _last_rows(rows, "card_num", PROBE_ORDER, 3)
+
+    return _with_state(read_stream(spark, source, FACT_STREAM_SCHEMA, max_files), checkpoint, sink, PROBE_STATE, PROBE_OUT, step)
 
 
 # ---------------------------------------------------------------------------
@@ -240,7 +205,7 @@ def terminal_hourly(spark: SparkSession, source: str, checkpoint: str, sink: str
 
 
 # ---------------------------------------------------------------------------
-# Decline bursts: per card the state holds the open session.
+# Decline bursts: the state holds the rows of each card's last session.
 
 SESSION_OUT = T.StructType(
     [
@@ -253,66 +218,33 @@ SESSION_OUT = T.StructType(
         T.StructField("terminals", T.LongType()),
     ]
 )
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("start", T.TimestampNTZType()),
-        T.StructField("end", T.TimestampNTZType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("lo", T.DecimalType(18, 2)),
-        T.StructField("hi", T.DecimalType(18, 2)),
-        T.StructField("terms", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def _sessions(gap_seconds: int):
-    def fold(key, pdfs, state):
-        import pandas as pd
-
-        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(["trans_date", "trans_id"], kind="stable")
-        cur = None
-        if state.exists:
-            s, e, n, lo, hi, terms = state.get
-            cur = [pd.Timestamp(s), pd.Timestamp(e), n, lo, hi, set(terms)]
-        out = []
-        gap = dt.timedelta(seconds=gap_seconds)
-
-        def snap(c):
-            return (key[0], c[0].to_pydatetime(), c[1].to_pydatetime(), c[2], c[3], c[4], len(c[5]))
-
-        for r in frame.itertuples(index=False):
-            ts = pd.Timestamp(r.trans_date)
-            if cur is not None and ts - cur[1] <= gap:
-                cur[1] = max(cur[1], ts)
-                cur[2] += 1
-                cur[3] = r.amt if cur[3] is None else (min(cur[3], r.amt) if r.amt is not None else cur[3])
-                cur[4] = r.amt if cur[4] is None else (max(cur[4], r.amt) if r.amt is not None else cur[4])
-                cur[5].add(r.terminal)
-            else:
-                if cur is not None:
-                    out.append(snap(cur))
-                cur = [ts, ts, 1, r.amt, r.amt, {r.terminal}]
-        out.append(snap(cur))
-        state.update((cur[0].to_pydatetime(), cur[1].to_pydatetime(), cur[2], cur[3], cur[4], sorted(cur[5])))
-        yield pd.DataFrame(out, columns=[f.name for f in SESSION_OUT.fields])
-
-    return fold
+SESSION_STATE = _fields(FACT_STREAM_SCHEMA, "card_num", "trans_date", "amt", "terminal")
 
 
 def decline_sessions(spark: SparkSession, source: str, checkpoint: str, sink: str, gap_seconds: int = 600,
                      max_files: int | None = None) -> DataFrame:
     """Bursts of a card's declines, each at most ``gap_seconds`` after the previous one.
 
-    Every micro-batch appends a snapshot of each session it touched; sessions
-    only grow, so the result keeps each session's largest snapshot and drops
-    single declines.
+    Every micro-batch appends a snapshot of each card's last session and those
+    after it; sessions only grow, so the result keeps each session's largest
+    snapshot and drops single declines.
     """
     fact = read_stream(spark, source, FACT_STREAM_SCHEMA, max_files).where(F.col("oper_result") == DECLINED)
-    out = fact.groupBy("card_num").applyInPandasWithState(
-        _sessions(gap_seconds), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    snaps = spark.read.schema(SESSION_OUT).parquet(sink)
+    by_time, gap = Window.partitionBy("card_num").orderBy("trans_date"), F.make_dt_interval(secs=F.lit(gap_seconds))
+
+    def step(batch: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = kept.unionByName(batch.select(*kept.columns)).withColumn("_last", F.lag("trans_date").over(by_time))
+        begins = F.when(F.col("_last").isNull() | (F.col("trans_date") > F.col("_last") + gap), F.col("trans_date"))
+        rows = rows.withColumn("_begins", begins).withColumn("session_start", F.max("_begins").over(by_time))
+        rows = materialize(spark, rows.select(*kept.columns, "session_start"), "declines")
+        sessions = rows.groupBy("card_num", "session_start").agg(
+            F.max("trans_date").alias("session_end"), F.count(F.lit(1)).alias("declines"), F.min("amt").alias("min_amt"),
+            F.max("amt").alias("max_amt"), F.count_distinct("terminal").alias("terminals"),
+        )
+        newest = rows.groupBy("card_num").agg(F.max("session_start").alias("session_start"))
+        return sessions, rows.join(newest, ["card_num", "session_start"], "left_semi")
+
+    snaps = _with_state(fact, checkpoint, sink, SESSION_STATE, SESSION_OUT, step)
     cols = ["session_end", "declines", "min_amt", "max_amt", "terminals"]
     final = snaps.groupBy("card_num", "session_start").agg(F.max_by(F.struct(*cols), "declines").alias("v"))
     return final.select("card_num", "session_start", *[F.col(f"v.{c}").alias(c) for c in cols]).where(F.col("declines") >= 2)
