@@ -55,3 +55,15 @@ def test_city_hops_across_batches_work_out_cards_once(spark, tmp_path):
         got = alerts.city_hop_alerts(spark, source, cards, terminals, checkpoint, sink, max_files=1)
         assert sorted((r.account_num, r.trans_id, r.prev_city, r.city) for r in got.collect()) == [("a1", "3", "X", "Y"), ("a1", "5", "Y", "X")]
         assert seen.value == 2
+
+
+def test_repeated_rows_across_batches(spark, tmp_path):
+    names = alerts.FEED_ARRIVAL_SCHEMA.fieldNames()
+    # Rows with a null card are equal, too.
+    for n, rows in enumerate([[("1", None, "b"), ("1", None, "a"), ("2", "c", "b")], [("2", "c", "d"), ("2", None, "d"), ("1", None, "d")]]):
+        made = [tuple({"trans_id": i, "date": FIRST, "card": c, "file_name": f, "landed_ts": FIRST + dt.timedelta(days=n)}.get(k) for k in names) for i, c, f in rows]
+        spark.createDataFrame(made, alerts.FEED_ARRIVAL_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{n}")
+        time.sleep(0.01)
+    for _ in range(2):
+        got = alerts.feed_dedup(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/ck", f"{tmp_path}/out", max_files=1)
+        assert sorted((r.trans_id, r.card or "", r.first_file) for r in got.collect()) == [("1", "", "a"), ("2", "", "d"), ("2", "c", "b")]
