@@ -67,3 +67,14 @@ def test_repeated_rows_across_batches(spark, tmp_path):
     for _ in range(2):
         got = alerts.feed_dedup(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/ck", f"{tmp_path}/out", max_files=1)
         assert sorted((r.trans_id, r.card or "", r.first_file) for r in got.collect()) == [("1", "", "a"), ("2", "", "d"), ("2", "c", "b")]
+
+
+def test_probing_chain_across_batches(spark, tmp_path):
+    source, checkpoint, sink = _fact(
+        spark, tmp_path,
+        [("1", 0, "c1", 9, DECLINED, "t1"), ("2", 2, "c1", 8, DECLINED, "t1"), ("1", 0, "c2", 9, DECLINED, "t1")],
+        [("3", 11, "c1", 7, DECLINED, "t1"), ("4", 20, "c1", 6, SUCCESS, "t1"), ("5", 21, "c1", 5, SUCCESS, "t1")],
+    )
+    for _ in range(2):
+        got = alerts.probing_alerts(spark, source, checkpoint, sink, max_files=1).collect()
+        assert [(r.card_num, r.trans_id, r.amt, r.first_dt) for r in got] == [("c1", "4", 6, FIRST)]
