@@ -78,3 +78,19 @@ def test_probing_chain_across_batches(spark, tmp_path):
     for _ in range(2):
         got = alerts.probing_alerts(spark, source, checkpoint, sink, max_files=1).collect()
         assert [(r.card_num, r.trans_id, r.amt, r.first_dt) for r in got] == [("c1", "4", 6, FIRST)]
+
+
+def test_decline_session_across_batches(spark, tmp_path):
+    source, checkpoint, sink = _fact(
+        spark, tmp_path,
+        [("0", -30, "c1", 1, DECLINED, "t1"), ("1", 0, "c1", 9, DECLINED, "t1")],
+        [("2", 10, "c1", 4, DECLINED, "t2"), ("3", 21, "c1", 7, DECLINED, "t1"), ("4", 22, "c2", 7, DECLINED, "t1")],
+        [("5", 31, "c1", 8, DECLINED, "t1")],
+    )
+    for _ in range(2):
+        got = alerts.decline_sessions(spark, source, checkpoint, sink, max_files=1).collect()
+        later = FIRST + dt.timedelta(minutes=21)
+        assert sorted(tuple(r) for r in got) == [
+            ("c1", FIRST, FIRST + dt.timedelta(minutes=10), 2, 4, 9, 2),
+            ("c1", later, later + dt.timedelta(minutes=10), 2, 7, 8, 1),
+        ]
