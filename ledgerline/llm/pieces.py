@@ -55,6 +55,11 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids), default=1)
+        # How long pieces with the same last three characters are at most; most endings in a text have short ones only.
+        self.reach: dict[str, int] = {}
+        for piece in vocabulary.ids:
+            if len(piece) > 2:
+                self.reach[piece[-3:]] = max(self.reach.get(piece[-3:], 0), len(piece))
         self.beside: dict[tuple[str, str], bool] = {}
         # What is worked out is kept in two halves. A full one takes the place of the older, so frequent stretches stay.
         self.older: dict[str, bytes] = {}
@@ -90,9 +95,10 @@ class Encoder(dict):
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a stretch, given out as soon as no later character can change them."""
         last: dict[int, str] = {0: ""}  # the last piece of the path to each place in the window
-        done, known, beside = 0, self.vocabulary.ids, self.beside
+        done, known, beside, reach = 0, self.vocabulary.ids, self.beside, self.reach
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+            longest = reach.get(text[end - 3 : end], 2) if end > 2 else 2
+            for start in range(max(done, end - longest), end):
                 piece = text[start:end]
                 if piece in known or start == end - 1:
                     before = last[start]
@@ -170,6 +176,8 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             ids = pa.ListArray.from_arrays(pa.array(at), pa.array(np.frombuffer(b"".join(found), np.int32)))
             keep = [c for c in part.schema.names if c != "text"]
             yield pa.record_batch([*(part.column(c) for c in keep), ids], names=[*keep, "ids"])
+    # The process may wait for long or serve other jobs next, so it keeps only the newer half of its cache.
+    encoder.older = {}
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

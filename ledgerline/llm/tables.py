@@ -36,5 +36,10 @@ def apart(rows: DataFrame, kept: Iterable[str], own: Iterable[str]) -> DataFrame
 
 
 def lower_ascii(text: Column) -> Column:
-    """A-Z as a-z, all else as it is; a null is an empty text."""
-    return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """A-Z as a-z, all else as it is; a null is an empty text.
+
+    Texts in ASCII alone take ``lower``, which does the same to them in a fraction of the time.
+    """
+    text = F.coalesce(text, F.lit(""))
+    replaced = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(replaced)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from ledgerline.llm.pieces import Encoder, Vocabulary, decode_ids, encode_documents, encode_texts
+from ledgerline.llm.pieces import Encoder, Vocabulary, _encode, _encoder, decode_ids, encode_documents, encode_texts
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the vocabulary file")
@@ -50,3 +50,26 @@ def test_round_trip(spark):
     odd = spark.createDataFrame([(1, "a", "x", None), (1, "a", "x", 3), (None, None, None, None)], "doc_id long, text string, ids string, n_ids int")
     assert all(r.restored for r in encode_documents(odd, MODEL).collect())
     assert encode_documents(odd.limit(0), MODEL).count() == 0
+
+
+def small_vocabulary():
+    names = {"abcdefgh": 256, "xy": 257, "x": 258, "y": 259}
+    return Vocabulary(names, {p: float(len(p)) for p in names}, list(range(256)))
+
+
+def test_only_pieces_with_the_same_ending_are_tried():
+    tried = []
+
+    class Counted(str):
+        def __getitem__(self, at):
+            tried.append(at.stop - at.start)
+            return str(self)[at]
+
+    assert list(Encoder(small_vocabulary()).segments(Counted("xy" * 20))) == ["xy"] * 20
+    assert max(tried) == 3
+
+
+def test_a_finished_task_leaves_half_of_the_cache():
+    encoder = _encoder(small_vocabulary())
+    encoder.older = {"xy": b"1"}
+    assert list(_encode(iter([]), small_vocabulary())) == [] and encoder.older == {}
