@@ -104,4 +104,6 @@ def client_fraud_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_hit_confirmation(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rule_hit_confirmation(backfill_run(spark, root), Month(spark, root))
+    month, store = Month(spark, root), Store(spark, work_dir(spark, "confirmation"))
+    bootstrap(store, month)
+    return reports.rule_hit_confirmation(store.report(), store.current(), month.disputes)
