@@ -157,6 +157,14 @@ def test_restated_fact_and_changed_hits(spark):
     assert [(r.published, r.corrected) for r in corrections.changed_hits(report.subtract(one), report.distinct()).collect()] == [(0, 1)]
 
 
+def test_a_restatement_writes_no_copy_of_the_feed(spark, monkeypatch):
+    written, write = [], corrections.materialize
+    monkeypatch.setattr(corrections, "materialize", lambda spark, rows, job: written.append(rows.columns) or write(spark, rows, job))
+    monkeypatch.setattr(corrections, "load_days", lambda *args: None)
+    corrections.restate(Month(spark, data_dir("sf0.001")), Store(spark, work_dir(spark, "test_no_copy")))
+    assert written and all("amount" not in columns for columns in written)
+
+
 def test_a_clean_month_restates_to_itself(spark):
     class CleanMonth(Month):
         """The month with only the rows that daily loads accept."""
