@@ -3,7 +3,8 @@
 The search goes through a text once. For every place it keeps the last piece of the one surviving path that
 ends there; a path goes on with a piece only if the two may stand side by side. Pieces have a longest length, so
 only places within that length can still matter, and as soon as the paths to all of these share a boundary,
-the ids before it are final and leave the window.
+the ids before it are final and leave the window. A stretch shorter than the window is followed from its end, as most
+of its places lie on no path that matters.
 
 Two pieces may stand side by side when merging their characters by the vocabulary's own priorities gives these
 two again. That makes the path the same segmentation as that of the vocabulary's merge rules.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +30,7 @@ from ledgerline.llm import tables
 SPACE = "▁"
 CACHED_BYTES = 48 << 20
 CACHED_PAIRS = 200_000
+WINDOW = 64
 
 
 @dataclass
@@ -55,11 +58,12 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.ids), default=1)
-        # How long pieces with the same last three characters are at most; most endings in a text have short ones only.
-        self.reach: dict[str, int] = {}
+        # The lengths, longest first, of pieces with the same last three characters; most endings in a text have few.
+        lengths: dict[str, set[int]] = {}
         for piece in vocabulary.ids:
             if len(piece) > 2:
-                self.reach[piece[-3:]] = max(self.reach.get(piece[-3:], 0), len(piece))
+                lengths.setdefault(piece[-3:], {2, 1}).add(len(piece))
+        self.lengths = {ending: tuple(sorted(found, reverse=True)) for ending, found in lengths.items()}
         self.beside: dict[tuple[str, str], bool] = {}
         # What is worked out is kept in two halves. A full one takes the place of the older, so frequent stretches stay.
         self.older: dict[str, bytes] = {}
@@ -76,37 +80,67 @@ class Encoder(dict):
         else:
             self.stretches = re.compile(rf"\n|{SPACE}*{letter}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d{figures}])+|{SPACE}+")
 
-    def merged(self, text: str) -> list[str]:
-        """A short text merged pair by pair: the highest priority first, then the leftmost."""
-        parts = list(text)
-        priority = self.vocabulary.priority
-        while True:
-            pairs = [priority.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            if not pairs or (most := max(pairs)) == -np.inf:
-                return parts
+    def merged(self, text: str, edge: int = 0) -> list[str]:
+        """A short text merged pair by pair: the highest priority first, then the leftmost. Nothing if a merge goes across ``edge``."""
+        parts, priority = list(text), self.vocabulary.priority.get
+        pairs = [priority(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (most := max(pairs)) != -np.inf:
             at = pairs.index(most)
+            if at == edge - 1:
+                return []
+            edge -= at < edge
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = priority(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = priority(parts[at] + parts[at + 1], -np.inf)
+        return parts
 
     def fits(self, left: str, right: str) -> bool:
         if (left, right) not in self.beside:
-            self.beside[left, right] = self.merged(left + right) == [left, right]
+            self.beside[left, right] = self.merged(left + right, len(left)) == [left, right]
         return self.beside[left, right]
 
+    def _last_piece(self, text: str, end: int, last: dict[int, str]) -> str:
+        """The last piece of the path to a place of a short stretch; only the places that it depends on are worked out."""
+        for length in self.lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+            start = end - length
+            if start < 0:
+                continue
+            piece = text[start:end]
+            if piece in self.vocabulary.ids or length == 1:
+                if start:
+                    before = last.get(start) or self._last_piece(text, start, last)
+                    fits = self.beside.get((before, piece))
+                    if not (self.fits(before, piece) if fits is None else fits):
+                        continue
+                last[end] = piece
+                return piece
+        raise ValueError(f"no path through {text!r}")
+
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a stretch, given out as soon as no later character can change them."""
+        if len(text) < WINDOW:
+            found: dict[int, str] = {}
+            self._last_piece(text, len(text), found)
+            yield from self._pieces(found, len(text), 0)
+            return
         last: dict[int, str] = {0: ""}  # the last piece of the path to each place in the window
-        done, known, beside, reach = 0, self.vocabulary.ids, self.beside, self.reach
+        done, known, beside, lengths = 0, self.vocabulary.ids, self.beside, self.lengths
         for end in range(1, len(text) + 1):
-            longest = reach.get(text[end - 3 : end], 2) if end > 2 else 2
-            for start in range(max(done, end - longest), end):
+            for length in lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+                start = end - length
+                if start < done:
+                    continue
                 piece = text[start:end]
-                if piece in known or start == end - 1:
+                if piece in known or length == 1:
                     before = last[start]
                     fits = start == 0 or beside.get((before, piece))
                     if fits or (fits is None and self.fits(before, piece)):
                         last[end] = piece
                         break
-            if end % 64 == 0:
+            if end % WINDOW == 0:
                 live = [p for p in range(max(done, end - self.longest) + 1, end + 1) if p in last]
                 boundary = max(set.intersection(*(set(self._path(last, p, done)) for p in live)))
                 yield from self._pieces(last, boundary, done)
@@ -137,7 +171,7 @@ class Encoder(dict):
             for piece in self.segments(stretch):
                 known = self.vocabulary.ids.get(piece)
                 ids += [known] if known is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()]
-            found = np.array(ids, np.int32).tobytes()
+            found = array("i", ids).tobytes()
         if self.held > CACHED_BYTES:
             self.older, self.held = dict(self), 0
             self.clear()

@@ -69,6 +69,18 @@ def test_only_pieces_with_the_same_ending_are_tried():
     assert max(tried) == 3
 
 
+def test_only_places_on_the_path_of_a_short_stretch_are_worked_out():
+    ends = set()
+
+    class Counted(str):
+        def __getitem__(self, at):
+            ends.add(at.stop)
+            return str(self)[at]
+
+    assert list(Encoder(small_vocabulary()).segments(Counted("abcdefgh"))) == ["abcdefgh"]
+    assert ends == {8}
+
+
 def test_a_finished_task_leaves_half_of_the_cache():
     encoder = _encoder(small_vocabulary())
     encoder.older = {"xy": b"1"}
