@@ -104,12 +104,13 @@ class Encoder(dict):
 
     def _last_piece(self, text: str, end: int, last: dict[int, str]) -> str:
         """The last piece of the path to a place of a short stretch; only the places that it depends on are worked out."""
+        known = self.vocabulary.ids
         for length in self.lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
             start = end - length
             if start < 0:
                 continue
             piece = text[start:end]
-            if piece in self.vocabulary.ids or length == 1:
+            if piece in known or length == 1:
                 if start:
                     before = last.get(start) or self._last_piece(text, start, last)
                     fits = self.beside.get((before, piece))
@@ -119,12 +120,16 @@ class Encoder(dict):
                 return piece
         raise ValueError(f"no path through {text!r}")
 
+    def _short(self, text: str) -> list[str]:
+        """The pieces of a stretch shorter than the window."""
+        last: dict[int, str] = {}
+        self._last_piece(text, len(text), last)
+        return self._pieces(last, len(text), 0)
+
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a stretch, given out as soon as no later character can change them."""
         if len(text) < WINDOW:
-            found: dict[int, str] = {}
-            self._last_piece(text, len(text), found)
-            yield from self._pieces(found, len(text), 0)
+            yield from self._short(text)
             return
         last: dict[int, str] = {0: ""}  # the last piece of the path to each place in the window
         done, known, beside, lengths = 0, self.vocabulary.ids, self.beside, self.lengths
@@ -167,11 +172,13 @@ class Encoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         found = self.older.get(stretch)
         if found is None:
-            ids: list[int] = []
-            for piece in self.segments(stretch):
-                known = self.vocabulary.ids.get(piece)
-                ids += [known] if known is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()]
-            found = array("i", ids).tobytes()
+            ids, known = array("i"), self.vocabulary.ids
+            for piece in self._short(stretch) if len(stretch) < WINDOW else self.segments(stretch):
+                if piece in known:
+                    ids.append(known[piece])
+                else:
+                    ids.extend([self.vocabulary.byte_ids[b] for b in piece.encode()])
+            found = ids.tobytes()
         if self.held > CACHED_BYTES:
             self.older, self.held = dict(self), 0
             self.clear()
