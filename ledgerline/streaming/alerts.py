@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,17 +39,17 @@ def _with_state(rows: DataFrame, checkpoint: str, sink: str, state: T.StructType
     """Run ``step`` on each micro-batch and the state before it; it returns the batch's results and the state after it.
 
     The state is a table in the stream's checkpoint. It and the results are written under the batch's number and replace
-    what a stopped attempt left, so a restart repeats and loses nothing. With ``adds``, a step's results are also what
-    it adds to the state, and worked out once. Returns the results of all batches.
+    what a stopped attempt left, so a restart repeats and loses nothing. With ``adds``, the results of all batches before
+    are the state, and nothing else is written. Returns the results of all batches.
     """
-    spark, kept = rows.sparkSession, f"{checkpoint}/kept"
+    spark, kept = rows.sparkSession, sink if adds else f"{checkpoint}/kept"
 
     def write(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         before = [f"{kept}/batch={n}" for n in range(-1 if adds else epoch - 1, epoch)]
         found, after = step(batch, session.read.schema(state).parquet(*before))
-        after.select(*state.fieldNames()).write.mode("overwrite").parquet(f"{kept}/batch={epoch}")
-        found = session.read.schema(state).parquet(f"{kept}/batch={epoch}") if adds else found
+        if not adds:
+            after.select(*state.fieldNames()).write.mode("overwrite").parquet(f"{kept}/batch={epoch}")
         found.select(*out.fieldNames()).write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
 
     # A first, empty batch gives the first one a state, and a stream without rows its columns.
@@ -83,14 +83,13 @@ DEDUP_OUT = T.StructType([*_fields(FEED_ARRIVAL_SCHEMA, *DEDUP_KEY), T.StructFie
 
 def _not_seen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's distinct rows that no batch before had, each with its earliest-landed file."""
-    first = F.min(F.struct("landed_ts", "file_name"))["file_name"].alias("first_file")
     # A repeated row has the same date, so only rows of the batch's own days can be repeated in it.
     days = [r[0] for r in batch.select(F.to_date("date")).distinct().collect()]
-    seen = seen.where(F.to_date("date").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in DEDUP_KEY])
-    same: Column = F.lit(True)
-    for c in DEDUP_KEY:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return batch.groupBy(*DEDUP_KEY).agg(first).join(seen, same, "left_anti")
+    seen = seen.where(F.to_date("date").isin(days)).select(*DEDUP_KEY, F.lit(True).alias("_seen"))
+    # Old and new rows are grouped together, which takes one shuffle and treats nulls as equal.
+    rows = batch.select(*DEDUP_KEY, "landed_ts", "file_name", F.lit(False).alias("_seen")).unionByName(seen, allowMissingColumns=True)
+    first = F.min(F.struct("landed_ts", "file_name"))["file_name"].alias("first_file")
+    return rows.groupBy(*DEDUP_KEY).agg(first, F.max("_seen").alias("_seen")).where("not _seen").drop("_seen")
 
 
 def feed_dedup(spark: SparkSession, source: str, checkpoint: str, sink: str, max_files: int | None = None) -> DataFrame:

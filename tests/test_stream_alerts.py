@@ -67,6 +67,9 @@ def test_repeated_rows_across_batches(spark, tmp_path):
     for _ in range(2):
         got = alerts.feed_dedup(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/ck", f"{tmp_path}/out", max_files=1)
         assert sorted((r.trans_id, r.card or "", r.first_file) for r in got.collect()) == [("1", "", "a"), ("2", "", "d"), ("2", "c", "b")]
+    # The rows found are the state, too, and are written once.
+    written = [f for f in tmp_path.rglob("batch=*/*.parquet") if spark.read.parquet(str(f)).count()]
+    assert written and all(f.is_relative_to(tmp_path / "out") for f in written)
 
 
 def test_probing_chain_across_batches(spark, tmp_path):
