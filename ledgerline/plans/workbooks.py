@@ -72,7 +72,7 @@ def workbook_load(spark: SparkSession, root: str) -> DataFrame:
     accepted = materialize(spark, month.accepted, "accepted")
     for dimension in DIMENSIONS:
         store.write_staging(dimension, scd2.stage(accepted, schemas.DIMENSIONS[dimension]))
-    store.write_fact_days(landing.fact_rows(accepted))
+    store.write_fact_days(landing.fact_rows(accepted, by_day=True), by_day=True)
     store.archive(month.accepted_files)
     return store.fact_with_files()
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import rules, scd2
 from ledgerline.operators.rules import Warehouse
+from ledgerline.plans import load
+from ledgerline.sources import landing
 
 OPEN = dt.datetime(9999, 12, 31)
 T0 = dt.datetime(2020, 1, 1)
@@ -124,3 +126,14 @@ def test_scd2_cases(spark):
     assert got == [("X", OPEN), ("Y", OPEN)]
     versions, conflicts = scd2.rebuild_current(empty, both, schemas.corrected(spec))
     assert versions.count() == 0 and conflicts.count() == 1
+
+
+def test_distinct_fact_rows_are_written_after_one_shuffle(spark, tmp_path):
+    # Made-up feed rows for the test: one comes twice.
+    day = dt.datetime(2025, 9, 1, 10)
+    feed = spark.createDataFrame([("a.xlsx", "1", day), ("a.xlsx", "1", day), ("a.xlsx", "2", day)], "file_name string, trans_id string, date timestamp_ntz")
+    missing = {source: F.lit(None).cast(schemas.FACT_SCHEMA[name].dataType) for source, name in schemas.FACT_MAPPING if source not in feed.columns}
+    rows = landing.fact_rows(feed.withColumns(missing), by_day=True)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    load.write_fact(rows, str(tmp_path), by_day=True)
+    assert sorted(r.trans_id for r in load.read_fact(spark, str(tmp_path)).collect()) == ["1", "2"]
