@@ -164,7 +164,7 @@ def probing_alerts(spark: SparkSession, source: str, checkpoint: str, sink: str,
     """Rule 4 as a stream: per card the state keeps the last three rows; a hit is emitted on its success."""
     def step(batch: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
         rows = _marked(batch, kept)
-        hits = rules.probing_chains(rows).where("_new").withColumn("alert_dt", F.col("trans_date"))
+        hits = rules.probing_chains(rows, count_first=False).where("_new").withColumn("alert_dt", F.col("trans_date"))
         return hits, _last_rows(rows, "card_num", PROBE_ORDER, 3)
 
     return _with_state(read_stream(spark, source, FACT_STREAM_SCHEMA, max_files), checkpoint, sink, PROBE_STATE, PROBE_OUT, step)

@@ -128,6 +128,26 @@ def test_scd2_cases(spark):
     assert versions.count() == 0 and conflicts.count() == 1
 
 
+def test_rows_alone_in_their_hour_hop_only_at_terminals_of_several_cities(spark):
+    rows = [("10:00", "X1"), ("12:00", "Z1"), ("14:00", "Y1")]
+    fact = _fact(spark, [(_ts(t), "K1", 10, "Успешно", term) for t, term in rows])
+    wh = _wh(spark, fact, terminals=(("X1", "X"), ("Y1", "Y"), ("Z1", "P"), ("Z1", "Q")))
+    assert [r.fraud_dt for r in rules.city_hop(rules.daily_scope(fact, [DAY], 3600), wh, as_of=None).collect()] == [_ts("12:00")]
+    # The same from histories with the times at which versions were current.
+    for name in ("terminals", "cards", "accounts", "clients"):
+        setattr(wh, name, getattr(wh, name).withColumn("act_from", F.col("start_dt")).withColumn("act_to", F.col("end_dt")))
+    assert [r.fraud_dt for r in rules.city_hop(rules.daily_scope(fact, [DAY], 3600), wh).collect()] == [_ts("12:00")]
+
+
+def test_only_cards_with_enough_declines_are_put_in_order(spark):
+    rows = [("10:00", 400), ("10:05", 300), ("10:10", 200)]
+    fact = _fact(spark, [(_ts(t), card, amt, "Отказ", "X1") for card in ("K1", "K2") for t, amt in rows[: 3 if card == "K1" else 2]])
+    fact = fact.unionByName(_fact(spark, [(_ts("10:15"), card, 100, "Успешно", "X1") for card in ("K1", "K2")]))
+    chains = rules.probing_chains(rules.daily_scope(fact, [DAY], 1200))
+    assert [r.card_num for r in chains.collect()] == ["K1"]
+    assert "LeftSemi" in chains._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_distinct_fact_rows_are_written_after_one_shuffle(spark, tmp_path):
     # Made-up feed rows for the test: one comes twice.
     day = dt.datetime(2025, 9, 1, 10)
