@@ -234,6 +234,12 @@ def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             yield pa.record_batch([*(part.column(c) for c in keep), pa.array(texts, pa.string())], names=[*keep, "decoded"])
 
 
+def _there_and_back(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Texts as ids, with the text that these decode to; a task needs one Python process for both."""
+    encoded = _encode(batches, vocabulary)
+    return _decode((batch.append_column("kept_ids", batch.column("ids")) for batch in encoded), vocabulary)
+
+
 def _schema(rows: DataFrame, keep: tuple[str, ...], more: str) -> str:
     return ", ".join([*(f"`{c}` {t}" for c, t in rows.select(*keep).dtypes), more])
 
@@ -254,8 +260,9 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     ``model`` is the path of a vocabulary file, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))), vocabulary, keep=("doc_id", "text_hash"))
-    back = decode_ids(encoded.withColumn("kept_ids", F.col("ids")), vocabulary, keep=("doc_id", "text_hash", "kept_ids"))
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    schema = _schema(rows, ("doc_id", "text_hash"), "kept_ids array<int>, decoded string")
+    back = rows.mapInArrow(partial(_there_and_back, vocabulary=vocabulary), schema)
     return back.select("doc_id", F.col("kept_ids").alias("ids"), F.size("kept_ids").cast("long").alias("n_ids"), (F.xxhash64("decoded") == F.col("text_hash")).alias("restored"))
 
 

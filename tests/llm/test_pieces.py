@@ -50,6 +50,8 @@ def test_round_trip(spark):
     odd = spark.createDataFrame([(1, "a", "x", None), (1, "a", "x", 3), (None, None, None, None)], "doc_id long, text string, ids string, n_ids int")
     assert all(r.restored for r in encode_documents(odd, MODEL).collect())
     assert encode_documents(odd.limit(0), MODEL).count() == 0
+    # Every step of this kind takes a Python process of its own in each running task.
+    assert encode_documents(odd, MODEL)._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
 
 
 def small_vocabulary():
